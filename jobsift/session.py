@@ -1,9 +1,12 @@
 """Session helpers: shared work folders and recommended settings."""
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs assume; they are set by whoever builds the session.
@@ -45,3 +48,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable: point it at the shared checkpoint root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise the pandas UDFs of ``module_name`` by value.
+
+    Python workers then need only pandas, numpy and pyarrow, not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
