@@ -14,12 +14,11 @@ With 20 bands of 5 rows a pair at J = 0.8 is a candidate with probability 0.9996
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobsift.session import ship_by_value
+from jobsift.session import ensure_checkpoint_dir, ship_by_value
 
 ship_by_value(__name__)
 
@@ -28,16 +27,16 @@ BANDS = 20
 ROWS = 5
 
 
-def words_of(text_col: str = "value"):
-    """Runs of Unicode letters or digits, lower-cased."""
+def word_hashes(text_col: str = "value"):
+    """64-bit hashes of the text's words: runs of Unicode letters or digits, lower-cased."""
     return F.transform(
         F.regexp_extract_all(F.col(text_col), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)),
-        lambda w: F.lower(w),
+        lambda w: F.xxhash64(F.lower(w)),
     )
 
 
-def shingle_hashes(words_col: str = "words", k: int = SHINGLE_WORDS):
-    """Distinct 64-bit hashes of the k-word shingles of an array column of words.
+def shingle_hashes(words_col: str = "wh", k: int = SHINGLE_WORDS):
+    """Sorted distinct hashes of the k-word shingles of an array column of word hashes.
 
     ``words_col`` must be a column (not an expression) so the lambda reads it once.
     """
@@ -46,7 +45,9 @@ def shingle_hashes(words_col: str = "words", k: int = SHINGLE_WORDS):
     starts = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
     return F.array_sort(
         F.array_distinct(
-            F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, k), " ")))
+            F.transform(
+                starts, lambda i: F.xxhash64(*[F.element_at(words, i + j) for j in range(k)])
+            )
         )
     )
 
@@ -66,6 +67,9 @@ def minhash_udf(count: int):
         out = []
         with np.errstate(over="ignore"):
             for h in hashes:
+                if len(h) == 0:
+                    out.append(np.zeros(0, dtype=np.int64))
+                    continue
                 x = np.asarray(h, dtype=np.int64).astype(np.uint64).reshape(1, -1)
                 # Multiply-shift hashing mod 2^64; the top 32 bits are the permuted value.
                 v = ((a * x + b) >> np.uint64(32)).min(axis=1)
@@ -83,12 +87,14 @@ def near_duplicate_pairs(
     rows: int = ROWS,
 ) -> DataFrame:
     """Pairs (path_a < path_b) whose shingle-set Jaccard similarity is at least ``threshold``."""
-    worded = files.select("path", words_of(text_col).alias("words"))
-    shingled = worded.select("path", shingle_hashes("words").alias("sh")).where(F.size("sh") > 0)
-    # Reused by three branches below; persisted so texts are shingled once.
-    shingled = shingled.withColumn("set_id", F.sha2(F.array_join("sh", ","), 256)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    ensure_checkpoint_dir(files.sparkSession)
+    worded = files.select("path", word_hashes(text_col).alias("wh"))
+    shingled = worded.select("path", shingle_hashes("wh").alias("sh"))
+    # Three branches below reuse the shingle sets: compute them once and cut the lineage.
+    # Texts under 5 words are dropped only after this point: a filter on ``sh`` placed
+    # earlier would be pushed into the projection and repeat the word hashing per shingle.
+    shingled = shingled.withColumn("set_id", F.xxhash64("sh")).checkpoint()
+    shingled = shingled.where(F.size("sh") > 0)
     members = shingled.select("path", "set_id")
     reps = shingled.groupBy("set_id").agg(F.first("sh").alias("sh"))
 
