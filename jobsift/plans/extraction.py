@@ -19,7 +19,7 @@ KEEP = ("path", "modified_at")
 
 
 def _bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bulletin_files")
+    return read_table(spark, tables_dir, "bulletin_files", spread_rows=True)
 
 
 def _one_field(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -116,7 +116,7 @@ def structure_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conform_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record_files row parsed and brought to the 13 posting columns plus path."""
-    parsed = records.parse_record_bodies(read_table(spark, tables_dir, "record_files"))
+    parsed = records.parse_record_bodies(read_table(spark, tables_dir, "record_files", spread_rows=True))
     return extract.conform_records(parsed)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.operators import extract, landing, records, similarity
+from jobsift.operators import classify, extract, landing, records, similarity
 from jobsift.operators.files import current_files, first_landed_files
 from jobsift.schema import POSTING_COLUMNS
 from jobsift.sinks import parquet as sinks
@@ -11,8 +11,8 @@ from jobsift.session import work_folder
 from jobsift.sources.tables import read_table
 
 
-def _bulletins(spark, tables_dir):
-    return read_table(spark, tables_dir, "bulletin_files")
+def _bulletins(spark, tables_dir, spread_rows=False):
+    return read_table(spark, tables_dir, "bulletin_files", spread_rows)
 
 
 def _records(spark, tables_dir):
@@ -20,12 +20,12 @@ def _records(spark, tables_dir):
 
 
 def profile_bulletin_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.profile_texts(_bulletins(spark, tables_dir))
+    return landing.profile_texts(_bulletins(spark, tables_dir, spread_rows=True))
 
 
 def extraction_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per posting field: how many bulletin rows produced a value, out of all rows."""
-    postings = extract.structure_bulletins(_bulletins(spark, tables_dir), keep=())
+    postings = extract.structure_bulletins(_bulletins(spark, tables_dir, spread_rows=True), keep=())
     counts = postings.agg(
         F.count(F.lit(1)).alias("total"), *[F.count(c).alias(c) for c in POSTING_COLUMNS]
     )
@@ -148,3 +148,12 @@ def quarantine_record_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     postings = extract.conform_records(records.parse_record_bodies(good))
     sinks.replace_folder(postings, f"{out}/postings")
     return spark.read.parquet(f"{out}/quarantine")
+
+
+def classify_job_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit a job-type model on the current record files and label every bulletin row."""
+    recs = records.parse_record_bodies(current_files(_records(spark, tables_dir), "body"))
+    model = classify.fit_job_type(recs)
+    bulletins = _bulletins(spark, tables_dir, spread_rows=True)
+    postings = extract.structure_bulletins(bulletins, keep=("path", "modified_at"))
+    return classify.predict_job_type(model, postings)
