@@ -97,3 +97,148 @@ def write_postings_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_folder(spark, "postings_append")
     sinks.append_postings(_archive(spark, tables_dir), out, batch_id=0)
     return sinks.read_postings(spark, out)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views by name) stating what each job returns.
+# ---------------------------------------------------------------------------
+
+# Unicode white space for RE2 patterns (RE2's \s is ASCII-only).
+WS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+NORMALIZED_TITLE_SQL = (
+    f"upper(regexp_replace(regexp_replace(file_name, '^{WS}+|{WS}+$', '', 'g'), '{WS}+', ' ', 'g'))"
+)
+
+DEDUPE_POSTING_ARCHIVE_SQL = """
+SELECT file_name, start_date, end_date, salary_start, salary_end, classcode, req, notes, duties,
+       selection, experience_length, education_length, application_location, count(*) AS copies
+FROM posting_archive
+GROUP BY ALL
+"""
+
+CLASS_TITLE_CONFLICTS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT classcode, {NORMALIZED_TITLE_SQL} AS title
+  FROM posting_archive WHERE classcode IS NOT NULL AND file_name IS NOT NULL
+)
+SELECT classcode, list_sort(list(title)) AS titles, count(*) AS n_titles
+FROM t WHERE title <> '' GROUP BY classcode HAVING count(*) >= 2
+"""
+
+LATEST_POSTING_PER_CLASS_SQL = """
+WITH d AS (
+  SELECT classcode, start_date, count(*) AS postings, max(salary_end) AS max_salary_end
+  FROM posting_archive WHERE classcode IS NOT NULL AND start_date IS NOT NULL
+  GROUP BY classcode, start_date
+)
+SELECT classcode, start_date AS latest_start_date, postings, max_salary_end
+FROM d QUALIFY row_number() OVER (PARTITION BY classcode ORDER BY start_date DESC) = 1
+"""
+
+POSTINGS_PER_MONTH_SQL = """
+SELECT CAST(date_trunc('month', start_date) AS DATE) AS month, count(*) AS postings,
+       count(salary_start) AS with_salary
+FROM posting_archive WHERE start_date IS NOT NULL GROUP BY 1
+"""
+
+SALARY_STATS_BY_CLASS_SQL = """
+SELECT classcode, count(*) AS postings, count(salary_start) AS with_salary,
+       min(salary_start) AS min_start, max(salary_end) AS max_end, avg(salary_start) AS avg_start
+FROM posting_archive GROUP BY classcode
+"""
+
+TOP_PAYING_CLASSES_SQL = """
+WITH m AS (
+  SELECT classcode, max(salary_end) AS max_salary_end FROM posting_archive
+  WHERE classcode IS NOT NULL AND salary_end IS NOT NULL GROUP BY classcode
+)
+SELECT CAST(row_number() OVER (ORDER BY max_salary_end DESC, classcode) AS INTEGER) AS rank,
+       classcode, max_salary_end
+FROM m ORDER BY rank LIMIT 20
+"""
+
+APPLICATION_CHANNEL_SHARE_BY_YEAR_SQL = """
+WITH c AS (
+  SELECT CAST(year(start_date) AS INTEGER) AS year,
+         count(*) FILTER (WHERE application_location = 'Online') AS online,
+         count(*) FILTER (WHERE application_location = 'Mail or In Person') AS mail,
+         count(*) AS n
+  FROM posting_archive GROUP BY 1
+)
+SELECT year, online, mail, n - online - mail AS other,
+       CASE WHEN online + mail > 0 THEN online / (online + mail) END AS share_online
+FROM c
+"""
+
+SELECTION_METHOD_COUNTS_SQL = """
+WITH r AS (
+  SELECT row_number() OVER () AS rid,
+         string_split(substr(selection, 2, length(selection) - 2), ', ') AS labels
+  FROM posting_archive
+  WHERE selection LIKE '[%' AND selection LIKE '%]' AND length(selection) >= 2
+), e AS (
+  SELECT rid, unnest(labels) AS label FROM r
+)
+SELECT label, count(DISTINCT rid) AS postings, count(*) AS mentions
+FROM e WHERE label <> '' GROUP BY label
+"""
+
+EXPERIENCE_VOCABULARY_SQL = """
+SELECT experience_length, count(*) AS postings FROM posting_archive GROUP BY experience_length
+"""
+
+REPOST_INTERVAL_PER_CLASS_SQL = """
+WITH d AS (
+  SELECT classcode, start_date, count(*) AS postings FROM posting_archive
+  WHERE classcode IS NOT NULL AND start_date IS NOT NULL GROUP BY classcode, start_date
+)
+SELECT classcode, start_date, postings,
+       lag(start_date) OVER w AS previous_start_date,
+       CAST(start_date - lag(start_date) OVER w AS INTEGER) AS gap_days
+FROM d WINDOW w AS (PARTITION BY classcode ORDER BY start_date)
+"""
+
+MONTHLY_SALARY_MOVING_AVERAGE_SQL = """
+WITH m AS (
+  SELECT CAST(date_trunc('month', start_date) AS DATE) AS month, avg(salary_start) AS avg_start
+  FROM posting_archive WHERE start_date IS NOT NULL AND salary_start IS NOT NULL GROUP BY 1
+)
+SELECT a.month, a.avg_start, avg(b.avg_start) AS moving_avg_3
+FROM m a JOIN m b ON b.month BETWEEN a.month - INTERVAL 2 MONTH AND a.month
+GROUP BY a.month, a.avg_start
+"""
+
+OPEN_POSTINGS_ON_DATE_SQL = """
+SELECT * FROM posting_archive
+WHERE start_date <= DATE '2017-06-30' AND end_date >= DATE '2017-06-30'
+"""
+
+VALIDATE_POSTINGS_SQL = f"""
+WITH c AS (
+  SELECT count(*) AS rows,
+    count(*) FILTER (WHERE salary_start IS NOT NULL AND salary_end IS NOT NULL
+                     AND salary_end < salary_start) AS salary_order,
+    count(*) FILTER (WHERE (salary_start IS NULL) <> (salary_end IS NULL)) AS salary_half,
+    count(*) FILTER (WHERE start_date IS NOT NULL AND end_date IS NOT NULL
+                     AND end_date < start_date) AS date_order,
+    count(*) FILTER (WHERE classcode IS NOT NULL
+                     AND NOT regexp_full_match(classcode, '[0-9]+')) AS classcode_form,
+    count(*) FILTER (WHERE file_name IS NULL
+                     OR regexp_full_match(file_name, '{WS}*')) AS missing_title
+  FROM posting_archive
+)
+SELECT rule, violations, rows FROM c
+UNPIVOT (violations FOR rule IN (salary_order, salary_half, date_order, classcode_form,
+                                 missing_title))
+"""
+
+TOP_REQUIREMENT_TERMS_SQL = """
+WITH w AS (
+  SELECT lower(unnest(regexp_extract_all(req, '[A-Za-z]+'))) AS word
+  FROM posting_archive WHERE req IS NOT NULL
+), c AS (SELECT word, count(*) AS occurrences FROM w GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, word) AS INTEGER) AS rank, word,
+       occurrences
+FROM c ORDER BY rank LIMIT 50
+"""

@@ -157,3 +157,64 @@ def classify_job_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     bulletins = _bulletins(spark, tables_dir, spread_rows=True)
     postings = extract.structure_bulletins(bulletins, keep=("path", "modified_at"))
     return classify.predict_job_type(model, postings)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views by name) stating what each job returns.
+# ---------------------------------------------------------------------------
+
+# Unicode white space for RE2 patterns (RE2's \s is ASCII-only).
+WS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+PROFILE_BULLETIN_FILES_SQL = f"""
+SELECT path, modified_at, CAST(length(value) AS BIGINT) AS chars,
+       CAST(CASE WHEN length(value) = 0 THEN 0
+                 ELSE length(value) - length(replace(value, chr(10), '')) + 1 END AS BIGINT) AS lines,
+       CAST((length(value) - length(replace(value, chr(13) || chr(10), ''))) // 2 AS BIGINT) AS crlf,
+       CAST(length(value) - length(replace(value, chr(9), '')) AS BIGINT) AS tabs,
+       CAST(length(regexp_replace(value, '[\\x00-\\x7F]', '', 'g')) AS BIGINT) AS non_ascii,
+       regexp_full_match(value, '{WS}*') AS blank
+FROM bulletin_files
+"""
+
+EDITED_FILES_REPORT_SQL = """
+SELECT 'bulletin_files' AS source, path, count(DISTINCT value) AS versions, count(*) AS landings,
+       min(modified_at) AS first_modified_at, max(modified_at) AS last_modified_at
+FROM bulletin_files GROUP BY path HAVING count(DISTINCT value) >= 2
+UNION ALL
+SELECT 'record_files', path, count(DISTINCT body), count(*), min(modified_at), max(modified_at)
+FROM record_files GROUP BY path HAVING count(DISTINCT body) >= 2
+"""
+
+LANDING_VOLUME_BY_DAY_SQL = """
+SELECT 'bulletin_files' AS source, CAST(timezone('UTC', modified_at) AS DATE) AS day,
+       count(*) AS landings, count(DISTINCT path) AS distinct_paths,
+       CAST(sum(length(value)) AS BIGINT) AS chars
+FROM bulletin_files GROUP BY 1, 2
+UNION ALL
+SELECT 'record_files', CAST(timezone('UTC', modified_at) AS DATE), count(*), count(DISTINCT path),
+       CAST(sum(length(body)) AS BIGINT)
+FROM record_files GROUP BY 1, 2
+"""
+
+DEDUPE_COPIED_BULLETINS_SQL = """
+WITH cur AS (
+  SELECT * FROM bulletin_files
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) = 1
+)
+SELECT min(path) AS path, count(*) AS copies, max(modified_at) AS last_modified_at
+FROM cur
+WHERE NOT regexp_matches(path, '/[_.][^/]*$') AND length(value) > 0
+GROUP BY value
+"""
+
+SEARCH_BULLETINS_SQL = f"""
+WITH cur AS (
+  SELECT * FROM bulletin_files
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) = 1
+), h AS (
+  SELECT path, CAST(len(regexp_extract_all(value, '(?i)probationary{WS}+period')) AS BIGINT) AS hits
+  FROM cur WHERE NOT regexp_matches(path, '/[_.][^/]*$') AND length(value) > 0
+)
+SELECT path, hits FROM h WHERE hits > 0
+"""
