@@ -43,3 +43,12 @@ def current_files(df: DataFrame, content_col: str, keep_empty: bool = False) ->
 def first_landed_files(df: DataFrame, content_col: str) -> DataFrame:
     """What a path-tracking ingestion takes: earliest landing per path, then the skips."""
     return visible_files(earliest_per_path(df), content_col)
+
+
+HEAD = "__head"
+
+
+def content_head(content_col: str):
+    """First character of the content: enough to tell empty files from the rest after
+    the text itself has been projected away."""
+    return F.substring(content_col, 1, 1).alias(HEAD)

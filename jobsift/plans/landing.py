@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators import classify, extract, landing, records, similarity
-from jobsift.operators.files import current_files, first_landed_files
+from jobsift.operators.files import HEAD, content_head, current_files, first_landed_files
 from jobsift.schema import POSTING_COLUMNS
 from jobsift.sinks import parquet as sinks
 from jobsift.session import work_folder
@@ -59,7 +59,12 @@ SEARCH_PHRASE = "probationary period"
 def search_bulletins(
     spark: SparkSession, tables_dir: str, phrase: str = SEARCH_PHRASE
 ) -> DataFrame:
-    return landing.search_texts(current_files(_bulletins(spark, tables_dir), "value"), phrase)
+    # Count hits on every landing first, so only (path, modified_at, hits) is shuffled.
+    b = _bulletins(spark, tables_dir)
+    hits = landing.search_texts(
+        b.select("path", "modified_at", "value", content_head("value")), phrase, keep_all=True
+    )
+    return current_files(hits, HEAD).where(F.col("hits") > 0).select("path", "hits")
 
 
 def near_duplicate_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,10 +74,10 @@ def near_duplicate_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_bursts_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bursts of first landings per class code, split by quiet gaps of more than 7 days."""
-    landed = first_landed_files(_bulletins(spark, tables_dir), "value")
-    coded = extract.extract_fields(landed, ["classcode"], keep=("modified_at",)).where(
-        F.col("classcode").isNotNull()
-    )
+    # Extract on every landing first, so the per-path selection shuffles narrow rows.
+    b = _bulletins(spark, tables_dir).withColumn(HEAD, F.substring("value", 1, 1))
+    coded = extract.extract_fields(b, ["classcode"], keep=("path", "modified_at", HEAD))
+    coded = first_landed_files(coded, HEAD).where(F.col("classcode").isNotNull())
     bursts = landing.gap_sessions(coded, "classcode", "modified_at", gap_seconds=7 * 86400)
     return bursts.select(
         "classcode",
@@ -84,8 +89,9 @@ def landing_bursts_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(classcode, start_date) pairs announced in both feeds, with each feed's count."""
-    text_files = current_files(_bulletins(spark, tables_dir), "value")
-    text = extract.structure_bulletins(text_files, keep=())
+    b = _bulletins(spark, tables_dir).withColumn(HEAD, F.substring("value", 1, 1))
+    coded = extract.extract_fields(b, ["classcode", "start_date"], keep=("path", "modified_at", HEAD))
+    text = current_files(coded, HEAD)
     json_files = current_files(_records(spark, tables_dir), "body")
     json = records.parse_record_bodies(json_files, keep=())
 
@@ -106,7 +112,11 @@ def validate_record_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_postings(bulletins: DataFrame, record_landings: DataFrame) -> DataFrame:
     """Postings of the folders' current contents: latest version per path, skips applied."""
-    text = extract.structure_bulletins(current_files(bulletins, "value"), keep=("path",))
+    # Structure every landing first: the per-path selection then shuffles postings,
+    # not whole documents.
+    staged = bulletins.withColumn(HEAD, F.substring("value", 1, 1))
+    structured = extract.structure_bulletins(staged, keep=("path", "modified_at", HEAD))
+    text = current_files(structured, HEAD).select("path", *POSTING_COLUMNS)
     json = extract.conform_records(records.parse_record_bodies(current_files(record_landings, "body")))
     return extract.union_feeds(text, json)
 
