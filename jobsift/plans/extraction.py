@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, tables_dir)``, reads every row of ``bulletin_files`` (repeats,
 hidden names and empty bodies included) and returns one row per input row with
-``path`` and ``modified_at`` carried. All of them are single narrow stages.
+``path`` and ``modified_at`` carried. The extraction itself is one narrow projection;
+a scan with fewer splits than cores is first round-robined across them.
 """
 
 from collections.abc import Sequence

@@ -60,7 +60,7 @@ def search_bulletins(
     spark: SparkSession, tables_dir: str, phrase: str = SEARCH_PHRASE
 ) -> DataFrame:
     # Count hits on every landing first, so only (path, modified_at, hits) is shuffled.
-    b = _bulletins(spark, tables_dir)
+    b = _bulletins(spark, tables_dir, spread_rows=True)
     hits = landing.search_texts(
         b.select("path", "modified_at", "value", content_head("value")), phrase, keep_all=True
     )
@@ -75,7 +75,7 @@ def near_duplicate_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_bursts_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bursts of first landings per class code, split by quiet gaps of more than 7 days."""
     # Extract on every landing first, so the per-path selection shuffles narrow rows.
-    b = _bulletins(spark, tables_dir).withColumn(HEAD, F.substring("value", 1, 1))
+    b = _bulletins(spark, tables_dir, spread_rows=True).withColumn(HEAD, F.substring("value", 1, 1))
     coded = extract.extract_fields(b, ["classcode"], keep=("path", "modified_at", HEAD))
     coded = first_landed_files(coded, HEAD).where(F.col("classcode").isNotNull())
     bursts = landing.gap_sessions(coded, "classcode", "modified_at", gap_seconds=7 * 86400)
@@ -89,7 +89,7 @@ def landing_bursts_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(classcode, start_date) pairs announced in both feeds, with each feed's count."""
-    b = _bulletins(spark, tables_dir).withColumn(HEAD, F.substring("value", 1, 1))
+    b = _bulletins(spark, tables_dir, spread_rows=True).withColumn(HEAD, F.substring("value", 1, 1))
     coded = extract.extract_fields(b, ["classcode", "start_date"], keep=("path", "modified_at", HEAD))
     text = current_files(coded, HEAD)
     json_files = current_files(_records(spark, tables_dir), "body")
@@ -124,7 +124,7 @@ def backfill_postings(bulletins: DataFrame, record_landings: DataFrame) -> DataF
 def backfill_bulletins_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounded rebuild: write the current postings, replacing the output, and read it back."""
     out = work_folder(spark, "backfill")
-    postings = backfill_postings(_bulletins(spark, tables_dir), _records(spark, tables_dir))
+    postings = backfill_postings(_bulletins(spark, tables_dir, spread_rows=True), _records(spark, tables_dir))
     sinks.replace_folder(postings, out)
     return spark.read.parquet(out)
 

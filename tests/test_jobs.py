@@ -221,3 +221,27 @@ def test_job_type_model_beats_majority_on_held_out_records(spark, data_root):
     accuracy = scored.where(F.col("truth") == F.col("job_type")).count() / scored.count()
     majority = test.groupBy("job_type").count().agg(F.max("count")).first()[0] / test.count()
     assert accuracy >= majority
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_cross_feed_duplicates_against_python(spark, data_root, scale):
+    import rules_python
+    from jobsift.operators import records
+    from jobsift.operators.files import current_files as spark_current
+
+    tables_dir = f"{data_root}/{scale}"
+    text = defaultdict(int)
+    for r in current(spark.read.parquet(f"{tables_dir}/bulletin_files.parquet").collect()):
+        f = rules_python.fields(r.value)
+        if f["classcode"] is not None and f["start_date"] is not None:
+            text[(f["classcode"], f["start_date"])] += 1
+    recs = records.parse_record_bodies(
+        spark_current(spark.read.parquet(f"{tables_dir}/record_files.parquet"), "body")
+    ).collect()
+    js = defaultdict(int)
+    for r in recs:
+        if r.classcode is not None and r.start_date is not None:
+            js[(r.classcode, r.start_date)] += 1
+    expected = [(c, d, text[(c, d)], js[(c, d)]) for (c, d) in set(text) & set(js)]
+    got = landing.cross_feed_duplicates(spark, tables_dir).collect()
+    assert_same([tuple(r) for r in got], expected)
