@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobsift.functions import fields
 from jobsift.functions.text import flatten
 from jobsift.operators import extract, records
+from jobsift.schema import POSTING_COLUMNS
 from jobsift.sources.tables import read_table
 
 KEEP = ("path", "modified_at")
@@ -124,7 +125,9 @@ def conform_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text postings of every bulletin row plus JSON postings of every record row."""
     text = extract.structure_bulletins(_bulletins(spark, tables_dir), keep=("path",))
-    return extract.union_feeds(text, conform_records(spark, tables_dir))
+    return extract.union_feeds(text, conform_records(spark, tables_dir)).select(
+        *POSTING_COLUMNS, "path"
+    )
 
 
 # ---------------------------------------------------------------------------

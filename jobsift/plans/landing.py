@@ -116,7 +116,7 @@ def backfill_postings(bulletins: DataFrame, record_landings: DataFrame) -> DataF
     # not whole documents.
     staged = bulletins.withColumn(HEAD, F.substring("value", 1, 1))
     structured = extract.structure_bulletins(staged, keep=("path", "modified_at", HEAD))
-    text = current_files(structured, HEAD).select("path", *POSTING_COLUMNS)
+    text = current_files(structured, HEAD).select(*POSTING_COLUMNS, "path")
     json = extract.conform_records(records.parse_record_bodies(current_files(record_landings, "body")))
     return extract.union_feeds(text, json)
 
