@@ -178,9 +178,18 @@ def experience_years(text) -> Column:
     )
 
 
-def duties_by_lines(raw) -> Column:
-    """Duties under a 'DUTIES' or 'DUTIES:' heading line, up to a line starting 'REQUIREMENT'."""
-    lines = F.transform(F.split(col(raw), "\n", -1), lambda line: strip(line))
+def stripped_lines(raw) -> Column:
+    """The raw text split at line feeds, each line stripped of Unicode white space."""
+    return F.transform(F.split(col(raw), "\n", -1), lambda line: strip(line))
+
+
+def duties_from_lines(lines) -> Column:
+    """Duties under a 'DUTIES' or 'DUTIES:' heading line, up to a line starting 'REQUIREMENT'.
+
+    ``lines`` should be a column computed by ``stripped_lines`` in an earlier projection,
+    so the split runs once per row however often it is referenced here.
+    """
+    lines = col(lines)
     start = F.array_position(
         F.transform(lines, lambda line: line.isin("DUTIES", "DUTIES:")), F.lit(True)
     )
@@ -191,3 +200,8 @@ def duties_by_lines(raw) -> Column:
     section = F.when(stop > 0, F.slice(rest, F.lit(1), stop - 1)).otherwise(rest)
     body = F.array_join(F.filter(section, lambda line: line != ""), " ")
     return F.when(start > 0, body)
+
+
+def duties_by_lines(raw) -> Column:
+    """``duties_from_lines`` on the raw text, as one expression."""
+    return duties_from_lines(stripped_lines(raw))

@@ -28,10 +28,10 @@ def class_title_conflicts(postings: DataFrame) -> DataFrame:
     titled = postings.select("classcode", normalize_title("file_name").alias("title")).where(
         F.col("classcode").isNotNull() & F.col("title").isNotNull() & (F.col("title") != "")
     )
-    pairs = titled.distinct()
+    # collect_set drops repeats map-side, so one shuffle of distinct titles per class.
     return (
-        pairs.groupBy("classcode")
-        .agg(F.array_sort(F.collect_list("title")).alias("titles"))
+        titled.groupBy("classcode")
+        .agg(F.array_sort(F.collect_set("title")).alias("titles"))
         .withColumn("n_titles", F.size("titles").cast("bigint"))
         .where(F.col("n_titles") >= 2)
     )

@@ -154,8 +154,8 @@ def extract_open_date_tolerant(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def extract_duties_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _bulletins(spark, tables_dir)
-    return df.select(*KEEP, fields.duties_by_lines("value").alias("duties"))
+    df = _bulletins(spark, tables_dir).select(*KEEP, fields.stripped_lines("value").alias("__lines"))
+    return df.select(*KEEP, fields.duties_from_lines("__lines").alias("duties"))
 
 
 def extract_selection_array(spark: SparkSession, tables_dir: str) -> DataFrame:
