@@ -245,3 +245,44 @@ def test_cross_feed_duplicates_against_python(spark, data_root, scale):
     expected = [(c, d, text[(c, d)], js[(c, d)]) for (c, d) in set(text) & set(js)]
     got = landing.cross_feed_duplicates(spark, tables_dir).collect()
     assert_same([tuple(r) for r in got], expected)
+
+
+def test_coverage_report_counts_filled_fields(spark, data_root):
+    import rules_python
+
+    tables_dir = f"{data_root}/odd"
+    rows = spark.read.parquet(f"{tables_dir}/bulletin_files.parquet").collect()
+    filled = defaultdict(int)
+    for r in rows:
+        for k, v in rules_python.fields(r.value).items():
+            filled[k] += v is not None
+    expected = [(k, filled[k], len(rows)) for k in rules_python.fields("").keys()]
+    got = landing.extraction_coverage_report(spark, tables_dir).collect()
+    assert_same([tuple(r) for r in got], expected)
+
+
+def test_quarantine_splits_current_record_files(spark, data_root):
+    from jobsift.operators.files import current_files as spark_current
+
+    tables_dir = f"{data_root}/odd"
+    landings = spark.read.parquet(f"{tables_dir}/record_files.parquet")
+    quarantined, accepted = landing.quarantine_split(landings)
+    q = quarantined.collect()
+    assert {r.reason for r in q} <= {"empty", "invalid", "several", "bad_fields"}
+    files = spark_current(landings, "body", keep_empty=True)
+    assert len(q) + accepted.count() == files.count()
+    got = landing.quarantine_record_files(spark, tables_dir).collect()
+    assert_same([tuple(r) for r in got], [tuple(r) for r in q])
+
+
+def test_position_variants(spark, data_root):
+    import rules_python
+
+    tables_dir = f"{data_root}/odd"
+    rows = spark.read.parquet(f"{tables_dir}/bulletin_files.parquet").collect()
+    expected = [
+        (r.path, r.modified_at, rules_python.file_name(r.value), rules_python.file_name(rules_python.flat(r.value)))
+        for r in rows
+    ]
+    got = extraction.extract_position(spark, tables_dir).collect()
+    assert_same([tuple(r) for r in got], expected)
