@@ -149,12 +149,12 @@ def quarantine_record_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write quarantined record files with their reason and accepted files' postings."""
     out = work_folder(spark, "quarantine")
     quarantined, accepted = quarantine_split(_records(spark, tables_dir))
-    # Validate once; both outputs read the same materialised verdicts.
+    # Validate once; both outputs read the same materialised decisions.
     flagged = quarantined.unionByName(accepted.withColumn("reason", F.lit(None).cast("string")))
-    flagged.write.mode("overwrite").parquet(f"{out}/verdicts")
-    verdicts = spark.read.parquet(f"{out}/verdicts")
-    verdicts.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    good = verdicts.where(F.col("reason").isNull()).drop("reason")
+    flagged.write.mode("overwrite").parquet(f"{out}/decisions")
+    decisions = spark.read.parquet(f"{out}/decisions")
+    decisions.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    good = decisions.where(F.col("reason").isNull()).drop("reason")
     postings = extract.conform_records(records.parse_record_bodies(good))
     sinks.replace_folder(postings, f"{out}/postings")
     return spark.read.parquet(f"{out}/quarantine")
