@@ -1,13 +1,11 @@
-"""Session helpers: shared work folders and recommended settings."""
+"""Session helpers: shared work folders, intermediate tables and recommended settings."""
 
-import os
 import sys
 import tempfile
 import uuid
 
 from pyspark import cloudpickle
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume; they are set by whoever builds the session.
 RECOMMENDED_CONF = {
@@ -21,14 +19,18 @@ RECOMMENDED_CONF = {
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Where the setting is unset (a local session), a private folder is created and
-    registered so that later calls and ``DataFrame.checkpoint`` use the same one.
+    A local session may leave the setting out: a private folder is then created and
+    registered, so that later calls and ``DataFrame.checkpoint`` use the same one. On a
+    cluster the executors would not see such a folder, so a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="jobsift-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -36,12 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the checkpoint root for one run of job ``name``."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1) if path.startswith("file:") else path, exist_ok=True)
-    return path
+    """A fresh path below the checkpoint root for one run of job ``name``; writers create it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -50,6 +48,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table in the shared folder and read back.
+
+    Later steps start from the table, so a lost executor costs only the tasks it ran, and
+    each reader takes just the columns it needs.
+    """
+    path = f"{work_folder(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_by_value(module_name: str) -> None:
     """Serialise the pandas UDFs of ``module_name`` by value.
 
