@@ -71,8 +71,8 @@ class ShingleHasher:
         self.values = values
         self.up = self.down = np.empty(0, np.uint64)
 
-    def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of every word, and for each row the number of words before it."""
+    def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash of every word, for each row the number of words before it, and where words begin."""
         if len(data) >= len(self.up):
             self.up, self.down = _powers(BASE, len(data)), _powers(INVERSE, len(data))
         value = self.values[data]
@@ -86,11 +86,11 @@ class ShingleHasher:
         total = np.cumsum(value * self.up[: len(data)], dtype=np.uint64)
         before = np.where(begin > 0, total[begin - 1], 0).astype(np.uint64)
         hashes = mix((total[end] - before) * self.down[begin] + (end - begin).astype(np.uint64))
-        return hashes, np.searchsorted(begin, offsets)
+        return hashes, np.searchsorted(begin, offsets), begin
 
     def shingles(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash of every shingle in text order, and for each row the number before it."""
-        words, at = self.words(data, offsets)
+        words, at, _ = self.words(data, offsets)
         counts = np.diff(at)
         padded = np.concatenate([words, np.zeros(SHINGLE_WORDS, np.uint64)])
         n = len(words)
