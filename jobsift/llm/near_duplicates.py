@@ -5,10 +5,12 @@
 2. Every signature value is a token. Two signatures that agree in ``LEAST_MATCHES``
    coordinates share a token among the ``PREFIX`` rarest of each (prefix merging), so only
    those are posted; tokens of a single class are skipped.
-3. Under each posted token, classes are compared with one hub. What a hub joins is one
-   component, and only classes of different components are compared with each other
-   afterwards, so a large group of near copies costs a few comparisons per member.
-4. Pairs with enough equal coordinates are confirmed on their full shingle sets.
+3. Under each posted token, classes are first compared with one hub, the class whose values
+   most others share, then with another one. What this joins is one component, and only classes of different
+   components are compared with each other afterwards, so a large group of near copies
+   costs a few comparisons per member.
+4. The join itself compares the sets' sizes and counts collisions over ``SKETCHED`` coordinates, of which it has four
+   bits each, and pairs with enough of them are confirmed on their full shingle sets.
 """
 
 import hashlib
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.llm.shingles import SPACED, ShingleHasher, shingle_rows
@@ -29,33 +31,43 @@ COORDINATES = 32
 # At a similarity of 0.75 fewer than 15 of 32 coordinates agree in 1 of 4,000 pairs.
 LEAST_MATCHES = 15
 PREFIX = COORDINATES - LEAST_MATCHES + 1
-FACTORS, SHIFTS = np.random.default_rng(3).integers(1, 1 << 63, (2, COORDINATES, 1), dtype=np.uint64)
+HUB_TURNS = 2
+SKETCHED = 256
+# At a similarity of 0.75 the four bits of 196 agree on average, with a deviation of 7.
+LEAST_SKETCHED = 171
+# Four bits of every sketched coordinate, sixteen to a number.
+PACKS = [f"pack_{i}" for i in range(SKETCHED // 16)]
+FACTORS, SHIFTS = np.random.default_rng(3).integers(1, 1 << 31, (2, SKETCHED), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = ShingleHasher(SPACED)
     for batch in batches:
-        sizes, digests, signatures = [], [], []
+        sizes, digests, signatures = [], [], [np.empty((0, SKETCHED), np.uint32)]
         for _, hashes, at in shingle_rows(batch.column(1), hasher):
             filled = np.flatnonzero(np.diff(at))
-            least = np.zeros((len(at) - 1, COORDINATES), np.int32)
-            for k in range(COORDINATES if len(filled) else 0):
-                drawn = (hashes * (FACTORS[k] | np.uint64(1)) + SHIFTS[k]) >> np.uint64(32)
-                least[filled, k] = np.minimum.reduceat(drawn, at[filled]).astype(np.uint32).view(np.int32)
+            least = np.zeros((len(at) - 1, SKETCHED), np.uint32)
+            short = (hashes >> np.uint64(32)).astype(np.uint32)
+            for k in range(SKETCHED if len(filled) else 0):
+                least[filled, k] = np.minimum.reduceat(short * FACTORS[k] + SHIFTS[k], at[filled])
             signatures.append(least)
             for a, b in zip(at[:-1], at[1:]):
                 distinct = np.unique(hashes[a:b])
                 sizes.append(len(distinct))
                 digests.append(hashlib.blake2b(distinct.tobytes(), digest_size=16).digest() if b > a else None)
-        values = pa.array(np.concatenate(signatures).ravel() if signatures else np.empty(0, np.int32))
+        signature = np.concatenate(signatures)
+        halves = (signature & 15).astype(np.uint8)
+        packs = (halves[:, ::2] | halves[:, 1::2] << 4).view(np.int64)
+        values = pa.array(signature[:, :COORDINATES].ravel().view(np.int32))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
                 pa.array(sizes, pa.int64()),
                 pa.array(digests, pa.binary()),
                 pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * COORDINATES, values),
+                *(pa.array(np.ascontiguousarray(p)) for p in packs.T),
             ],
-            ["doc_id", "n_shingles", "set_id", "signature"],
+            ["doc_id", "n_shingles", "set_id", "signature", *PACKS],
         )
 
 
@@ -69,8 +81,19 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), shingles], ["node", "shingles"])
 
 
+def _collisions(one: str, two: str) -> Column:
+    """How many sketched coordinates agree in two rows' packs."""
+    total = F.lit(SKETCHED)
+    for name in PACKS:
+        bits = F.col(one + name).bitwiseXOR(F.col(two + name))
+        for shift in (2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        total -= F.bit_count(bits.bitwiseAND(0x1111111111111111))
+    return total
+
+
 def _postings(classes: DataFrame) -> DataFrame:
-    """``token, node``: the rarest shared signature values of each class of equal sets."""
+    """``token, node, shared, n_shingles`` and PACKS: the rarest shared signature values of each class of equal sets."""
     tokens = classes.select("node", F.posexplode("signature").alias("at", "value")).select(
         "node", F.xxhash64("at", "value").alias("token")
     )
@@ -80,17 +103,14 @@ def _postings(classes: DataFrame) -> DataFrame:
         tokens.join(shared, "token")
         .groupBy("node")
         .agg(F.collect_list(F.struct("classes", "token")).alias("tokens"))
-        .select("node", F.explode(rarest.getField("token")).alias("token"))
+        .join(classes.select("node", "n_shingles", *PACKS), "node")
+        .withColumn("shared", F.aggregate("tokens", F.lit(0).cast("bigint"), lambda n, t: n + t.getField("classes")))
+        .select("node", "shared", "n_shingles", *PACKS, F.explode(rarest.getField("token")).alias("token"))
     )
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose signatures agree often enough and whose full sets are alike."""
-    for end in ("a", "b"):
-        signature = classes.select(F.col("node").alias(end), F.col("signature").alias(f"signature_{end}"))
-        pairs = pairs.join(signature, end)
-    agree = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    pairs = pairs.where(agree >= LEAST_MATCHES).select("a", "b")
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike."""
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}")), end)
     both = F.size(F.array_intersect("set_a", "set_b")).alias("both")
@@ -109,29 +129,31 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         docs.join(suspects, "doc_id", "left_semi").mapInArrow(_sets, "node bigint, shingles array<bigint>"),
         "sets",
     )
+    sizes = F.col("one.n_shingles"), F.col("two.n_shingles")
+    alike = (
+        (F.col("one.label") != F.col("two.label"))
+        & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+        & (_collisions("one.", "two.") >= LEAST_SKETCHED)
+    )
     labelled = postings.withColumn("label", F.col("node"))
-    links, found, turn = None, 1, 0
-    while True:
-        # Another hub each time, so that an untypical one does no harm.
-        turn += 1
-        hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "label")).alias("hub")
-        apart = labelled.join(labelled.groupBy("token").agg(hub), "token").where("label != hub.label")
-        if found:
-            pairs = apart.select("node", F.col("hub.node").alias("other"))
+    links = None
+    for turn in range(HUB_TURNS + 1):
+        first = F.xxhash64("node") if turn else -F.col("shared")
+        fields = [F.col(c) for c in ("node", "label", "n_shingles", *PACKS)]
+        hubs = labelled.groupBy("token").agg(F.min(F.struct(first, *fields)).alias("hub"))
+        if turn < HUB_TURNS:
+            pairs = labelled.alias("one").join(hubs.select("token", "hub.*").alias("two"), "token").where(alike)
         else:
-            rest = labelled.select("token", F.col("node").alias("other"), F.col("label").alias("other_label"))
-            pairs = apart.join(rest, "token").where("label != other_label").select("node", "other")
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        new = stored(_confirmed(pairs, classes, sets, percent), "links")
+            apart = labelled.join(hubs.select("token", F.col("hub.label").alias("joined")), "token").where("label != joined")
+            pairs = apart.alias("one").join(labelled.alias("two"), "token").where(alike)
+        ends = F.col("one.node"), F.col("two.node")
+        pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+        new = stored(_confirmed(pairs, sets, percent), "links")
         links = new if links is None else links.unionByName(new)
-        if not found:
-            return links
-        found = new.count()
-        if found:
+        if turn < HUB_TURNS:
             joined = stored(connected_components(links), "joined")
-            labelled = postings.join(joined, "node", "left").select(
-                "token", "node", F.coalesce("component", "node").alias("label")
-            )
+            labelled = postings.join(joined, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -144,13 +166,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     signed = stored(
-        docs.mapInArrow(_signed, "doc_id bigint, n_shingles bigint, set_id binary, signature array<int>"),
+        docs.mapInArrow(
+            _signed,
+            "doc_id bigint, n_shingles bigint, set_id binary, signature array<int>, "
+            + ", ".join(f"{name} bigint" for name in PACKS),
+        ),
         "signatures",
     )
     nodes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     nodes = stored(nodes, "classes")
     classes = (
-        signed.join(nodes, "set_id").where("doc_id = node").select("node", "signature").dropDuplicates(["node"])
+        signed.join(nodes, "set_id").where("doc_id = node").select("node", "n_shingles", "signature", *PACKS).dropDuplicates(["node"])
     )
     classes = stored(classes, "class_signatures")
     component = connected_components(_links(docs, classes, percent))
