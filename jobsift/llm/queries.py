@@ -7,7 +7,7 @@ its result by document or page id.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import decontamination, language, near_duplicates, quality, toxicity
+from jobsift.llm import decontamination, fingerprints, language, near_duplicates, quality, toxicity, url_filter
 from jobsift.sources.tables import read_table
 
 
@@ -60,3 +60,24 @@ def _judged(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+# Host, path and verdict of each rule.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def verdict_on_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), rules)
+
+
+def fingerprints_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents, of edited copies, and how alike they are."""
+    return fingerprints.fingerprint_documents(read_table(spark, tables_dir, "documents"))
