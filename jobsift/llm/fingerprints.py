@@ -24,9 +24,10 @@ def _smallest(hashes: Column) -> Column:
 
 def sketch(words: str) -> Column:
     """Sketch of an array column of words; fewer than five words make one shingle."""
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - SHINGLE_WORDS + 1))
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - SHINGLE_WORDS))
     hashes = F.transform(
-        starts, lambda i: F.shiftrightunsigned(F.xxhash64(F.slice(F.col(words), i, SHINGLE_WORDS)), 64 - HASH_BITS)
+        starts,
+        lambda i: F.shiftrightunsigned(F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS))), 64 - HASH_BITS),
     )
     empty = F.array().cast("array<bigint>")
     return F.when(F.size(words) > 0, _smallest(F.array_distinct(hashes))).otherwise(empty)

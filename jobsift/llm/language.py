@@ -7,12 +7,13 @@ the code length of a byte depends only on the three bytes before it, and the cod
 of a text is a sum of table entries. The language with the shortest code wins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from jobsift.llm.shingles import row_windows, text_bytes
 from jobsift.llm.training import sample_by_label
@@ -120,16 +121,25 @@ def learn_languages(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> Co
     return ContextTrees(languages.tolist(), label, grams["gram"].to_numpy(), grams["count"].to_numpy())
 
 
-def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
+def identify_languages(docs: DataFrame, trees: ContextTrees | None, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs`` (doc_id, text).
 
     ``score`` is the posterior probability of the language, all being equally likely before.
     A text that is NULL or has no letter is ``und`` with score 0, and so is every text if
-    there was nothing to learn from. Equal texts get equal results; other columns are ignored.
+    there was nothing to learn from. Equal texts get equal results. Columns named in ``keep``
+    are carried along; if one is named like a result, the result takes its place.
     """
-    schema = "doc_id bigint, lang_pred string, score double"
+    keep = [name for name in keep if name not in ("doc_id", "lang_pred", "score")]
     if trees is None:
-        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), *keep)
+    schema = StructType(
+        [
+            docs.schema["doc_id"],
+            StructField("lang_pred", StringType()),
+            StructField("score", DoubleType()),
+            *(docs.schema[name] for name in keep),
+        ]
+    )
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,6 +155,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame
                     best[first + filled] = bits.argmin(axis=1)
                     score[first + filled] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
             names = pa.array([*known.languages, UNDETERMINED]).take(pa.array(best % (len(known.languages) + 1)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), names, pa.array(score)], ["doc_id", "lang_pred", "score"])
+            columns = [batch.column(0), names, pa.array(score), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return docs.select("doc_id", _prepared().alias("text")).mapInArrow(identify, schema)
+    return docs.select("doc_id", _prepared().alias("__text"), *keep).mapInArrow(identify, schema)

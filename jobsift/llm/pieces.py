@@ -68,7 +68,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.width = max(map(len, vocabulary.pieces))
+        self.width = max(8, *map(len, vocabulary.pieces))
         self.lengths = np.array([len(p.decode()) for p in vocabulary.pieces])
         self.low = np.array(vocabulary.pieces, f"S{self.width}")
         self.high = np.array([p.ljust(self.width, b"\xff") for p in vocabulary.pieces])
@@ -81,7 +81,12 @@ class Encoder:
         padded = np.concatenate([text, np.zeros(self.width, np.uint8)])
         suffixes = np.lib.stride_tricks.sliding_window_view(padded, self.width)[chars]
         suffixes = np.ascontiguousarray(suffixes).view(f"S{self.width}").ravel()
-        order = np.argsort(suffixes, kind="stable")
+        # Most suffixes are in order by eight bytes; only the others are compared whole.
+        eight = np.ascontiguousarray(padded[chars[:, None] + np.arange(8)]).view(">u8").ravel().astype(np.uint64)
+        order = np.argsort(eight)
+        same = np.diff(eight[order]) == 0
+        tied = np.append(False, same) | np.append(same, False)
+        order[tied] = order[tied][np.argsort(suffixes[order[tied]])]
         ordered = suffixes[order]
         first = np.searchsorted(ordered, self.low, "left")
         found = np.maximum(np.searchsorted(ordered, self.high, "right") - first, 0)
@@ -216,7 +221,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def decode_tokens(tokens: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id, text`` for every row of ``tokens`` (doc_id, token_ids).
+    """``doc_id, token_ids, text`` for every row of ``tokens`` (doc_id, token_ids).
 
     Control tokens and ids outside the vocabulary give no text, NULL or no ids an empty one.
     Bytes that make no valid character become the replacement character.
@@ -240,6 +245,7 @@ def decode_tokens(tokens: DataFrame, model_file: str) -> DataFrame:
             except pa.ArrowInvalid:
                 text = pa.array([t.decode(errors="replace") for t in text.to_pylist()])
             text = pc.replace_substring_regex(text, r"\A ", "")
-            yield pa.RecordBatch.from_arrays([batch.column(0), text.cast(pa.string())], ["doc_id", "text"])
+            columns = [batch.column(0), batch.column(1), text.cast(pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "text"])
 
-    return tokens.select("doc_id", "token_ids").mapInArrow(decode, "doc_id bigint, text string")
+    return tokens.select("doc_id", "token_ids").mapInArrow(decode, "doc_id bigint, token_ids array<int>, text string")

@@ -4,10 +4,13 @@ Each function takes (spark, tables_dir), runs one operator over whole tables and
 its result by document or page id.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import decontamination, fingerprints, language, near_duplicates, quality, toxicity, url_filter
+from jobsift.llm import decontamination, fingerprints, language, line_chunks, near_duplicates, pieces, quality, toxicity, url_filter, warc
+from jobsift.session import work_folder
 from jobsift.sources.tables import read_table
 
 
@@ -81,3 +84,25 @@ def verdict_on_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprints_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents, of edited copies, and how alike they are."""
     return fingerprints.fingerprint_documents(read_table(spark, tables_dir, "documents"))
+
+
+def tokens_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every text, and the text that they decode to."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokens = pieces.encode_texts(read_table(spark, tables_dir, "documents"), model_file)
+    return pieces.decode_tokens(tokens, model_file)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to a web archive and read back from it."""
+    folder = f"{work_folder(spark, 'archive')}/warc"
+    warc.write_archive(read_table(spark, tables_dir, "pages"), folder)
+    records = warc.read_records(spark, folder)
+    return warc.archived_pages(records, warc.reassemble(records))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier one has."""
+    return line_chunks.without_repeated_chunks(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "text", "removed"
+    )
