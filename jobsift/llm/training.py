@@ -8,6 +8,8 @@ from jobsift.session import ship_by_value
 
 ship_by_value(__name__)
 
+SHARES = 64
+
 
 def sample_by_label(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """``doc_id, label, text`` of at most ``per_label`` documents for each label.
@@ -15,14 +17,12 @@ def sample_by_label(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     The sample follows a hash of doc_id, so it is the same in every run. Its ids are few
     enough to be sent to every task, and the texts are not shuffled.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labels.select("doc_id", "label")
-        .where("doc_id is not null and label is not null")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_label)
-        .drop("place")
-    )
+    draw = F.xxhash64("doc_id")
+    chosen = labels.select("doc_id", "label").where("doc_id is not null and label is not null")
+    # First the best of each share of a label's rows, so that a frequent label is no single task.
+    for share in ([F.pmod(draw, F.lit(SHARES))], []):
+        order = Window.partitionBy("label", *share).orderBy(draw, "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
 
 
