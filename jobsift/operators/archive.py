@@ -37,6 +37,28 @@ def class_title_conflicts(postings: DataFrame) -> DataFrame:
     )
 
 
+def fill_missing_codes(postings: DataFrame) -> DataFrame:
+    """``postings`` with NULL class codes filled in, and ``filled`` where that was done.
+
+    A posting gets the non-empty code that most rows with its normalised title carry, the
+    least of equals. Only one row per title is joined back.
+    """
+    titled = postings.withColumn("__title", normalize_title("file_name"))
+    codes = (
+        titled.where("__title != '' and classcode != ''")
+        .groupBy("__title", "classcode")
+        .count()
+        .groupBy("__title")
+        .agg(F.min(F.struct(-F.col("count"), "classcode")).getField("classcode").alias("__code"))
+    )
+    filled = F.col("classcode").isNull() & F.col("__code").isNotNull()
+    return (
+        titled.join(codes, "__title", "left")
+        .withColumns({"filled": filled, "classcode": F.coalesce("classcode", "__code")})
+        .select(*postings.columns, "filled")
+    )
+
+
 def latest_posting_per_class(postings: DataFrame) -> DataFrame:
     """Each class code's latest start_date, its posting count and best salary_end."""
     per_day = (

@@ -1,16 +1,11 @@
-"""Connected components of class codes linked by shared job titles.
-
-Min-label propagation over the bipartite (class code, title) graph: every title takes
-the least label of its codes, every code the least label of its titles, until nothing
-changes. Each round is two hash aggregates over distinct edges; lineage is cut with
-``checkpoint()`` every few rounds so long chains do not grow the plan.
-"""
+"""Groups of class codes linked by shared job titles, directly or through a chain."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import normalize_title
-from jobsift.session import ensure_checkpoint_dir
+from jobsift.operators.components import connected_components
+from jobsift.session import stored
 
 
 def class_title_edges(postings: DataFrame) -> DataFrame:
@@ -22,41 +17,14 @@ def class_title_edges(postings: DataFrame) -> DataFrame:
     )
 
 
-def connected_codes(
-    postings: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4
-) -> DataFrame:
+def connected_codes(postings: DataFrame) -> DataFrame:
     """One row per distinct non-NULL classcode: group_code (least code) and group_size."""
-    spark = postings.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = class_title_edges(postings).checkpoint()
+    edges = stored(class_title_edges(postings), "class_titles")
+    least = edges.groupBy("title").agg(F.min("classcode").alias("least"))
+    groups = connected_components(edges.join(least, "title"), "classcode", "least")
     codes = postings.where(F.col("classcode").isNotNull()).select("classcode").distinct()
-    labels = codes.select("classcode", F.col("classcode").alias("label")).checkpoint()
-
-    for round_no in range(1, max_rounds + 1):
-        title_label = (
-            edges.join(labels, "classcode").groupBy("title").agg(F.min("label").alias("tl"))
-        )
-        via_titles = (
-            edges.join(title_label, "title").groupBy("classcode").agg(F.min("tl").alias("nl"))
-        )
-        updated = (
-            labels.join(via_titles, "classcode", "left")
-            .select("classcode", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        )
-        # A reliable checkpoint every few rounds bounds recomputation after a lost executor.
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
-        changed = (
-            updated.withColumnRenamed("label", "new_label")
-            .join(labels.withColumnRenamed("label", "old_label"), "classcode")
-            .where(F.col("new_label") != F.col("old_label"))
-            .count()
-        )
-        labels.unpersist()
-        labels = updated
-        if changed == 0:
-            break
-
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "classcode", F.col("label").alias("group_code"), "group_size"
+    labels = codes.join(groups.withColumnRenamed("node", "classcode"), "classcode", "left").select(
+        "classcode", F.coalesce("component", "classcode").alias("group_code")
     )
+    sizes = labels.groupBy("group_code").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_code").select("classcode", "group_code", "group_size")

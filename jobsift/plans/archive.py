@@ -22,6 +22,11 @@ def class_title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.class_title_conflicts(_archive(spark, tables_dir))
 
 
+def fill_missing_class_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive with lost class codes taken from postings of the same title."""
+    return archive.fill_missing_codes(_archive(spark, tables_dir))
+
+
 def latest_posting_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.latest_posting_per_class(_archive(spark, tables_dir))
 

@@ -14,34 +14,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False
-) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``; ``spread_rows`` for CPU-heavy per-row work."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if spread_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has cores.
-
-    Text extraction is CPU-bound per document; a table stored as one large row group
-    would otherwise run in a single task. Scans that already have enough splits (any
-    large table) are returned unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet``, a file or a folder of part files."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def stream_landings(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A landing table as a stream: every Parquet file appended to it is a new batch."""
-    reader = spark.readStream.schema(LANDING_SCHEMAS[name]).option(
-        "pathGlobFilter", f"{name}.parquet"
-    )
+    reader = spark.readStream.schema(LANDING_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    # As a pattern the path may be a single file as well as a folder of part files.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{{{name}.parquet}}")

@@ -1,5 +1,6 @@
 """Jobs without reference SQL, checked against brute-force Python over the same rows."""
 
+import datetime
 import itertools
 import re
 from collections import defaultdict
@@ -8,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from jobsift.operators import archive as archive_ops
+from jobsift.operators import graph, similarity
 from jobsift.operators import landing as L
-from jobsift.operators import similarity
 from jobsift.plans import archive, extraction, landing, streams
 
 
@@ -208,19 +210,18 @@ def test_append_is_idempotent_per_batch(spark, data_root, tmp_path):
     assert sinks.read_postings(spark, folder).count() == 2 * source.count()
 
 
-def test_job_type_model_beats_majority_on_held_out_records(spark, data_root):
-    from jobsift.operators import classify, records
-    from jobsift.operators.files import current_files
+def test_job_type_model_learns_from_unseen_records(spark, data_root):
+    from jobsift.operators import classify
 
-    recs = records.parse_record_bodies(
-        current_files(spark.read.parquet(f"{data_root}/sf0.1/record_files.parquet"), "body")
-    ).where(F.col("job_type").isNotNull())
-    train, test = recs.randomSplit([0.8, 0.2], seed=11)
-    model = classify.fit_job_type(train)
+    recs = spark.read.parquet(f"{data_root}/sf0.1/job_records.parquet").where(F.col("job_type").isNotNull())
+    # Split by text, so that copies of a record are on one side.
+    side = F.pmod(F.xxhash64("req", "notes", "duties"), F.lit(5)) == 0
+    test = recs.where(side)
+    model = classify.fit_job_type(recs.where(~side))
     scored = classify.predict_job_type(model, test.withColumnRenamed("job_type", "truth"), keep=("truth",))
     accuracy = scored.where(F.col("truth") == F.col("job_type")).count() / scored.count()
     majority = test.groupBy("job_type").count().agg(F.max("count")).first()[0] / test.count()
-    assert accuracy >= majority
+    assert accuracy > majority + 0.1
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
@@ -286,3 +287,57 @@ def test_position_variants(spark, data_root):
     ]
     got = extraction.extract_position(spark, tables_dir).collect()
     assert_same([tuple(r) for r in got], expected)
+
+
+def test_long_chain_of_titles_is_one_group(spark):
+    rows = [(f"{i:04d}", f"TITLE {i + step}") for i in range(300) for step in (0, 1)]
+    groups = graph.connected_codes(spark.createDataFrame(rows, "classcode string, file_name string")).collect()
+    assert {(r.group_code, r.group_size) for r in groups} == {("0000", 300)}
+
+
+def test_only_plain_dates_and_numbers_are_read(spark, tmp_path):
+    from jobsift.operators.records import parse_record_bodies
+    from jobsift.sources.folders import read_record_folder
+
+    folder = tmp_path / "a b"
+    folder.mkdir()
+    body = '{"start_date": "%s", "salary_start": %s}'
+    bodies = [body % x for x in (("2016-2-5", '"NaN"'), ("2016", '"Infinity"'), ("2016-02-05", "5"))]
+    for i, text in enumerate(bodies):
+        (folder / f"{i}.json").write_text(text)
+    table = spark.createDataFrame([(f"/{i}.json", b) for i, b in enumerate(bodies)], "path string, body string")
+    want = [("/0.json", None, None), ("/1.json", None, None), ("/2.json", datetime.date(2016, 2, 5), 5.0)]
+    for found in (read_record_folder(spark, str(folder)), parse_record_bodies(table)):
+        assert sorted(map(tuple, found.select("path", "start_date", "salary_start").collect())) == want
+
+
+@pytest.mark.parametrize(
+    "job", [streams.stream_late_bulletins, streams.stream_extraction_yield_by_day, streams.stream_dedupe_content]
+)
+def test_streams_read_tables_of_part_files(spark, data_root, tmp_path, job):
+    source = f"{data_root}/sf0.001"
+    for name in ("bulletin_files", "record_files"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same(job(spark, str(tmp_path)).collect(), job(spark, source).collect())
+
+
+def test_union_and_flattened_texts(spark, data_root):
+    import rules_python
+
+    tables_dir = f"{data_root}/odd"
+    flat = extraction.flatten_newlines(spark, tables_dir)
+    text = [c for c, kind in flat.dtypes if kind == "string" and c != "path"][0]
+    bodies = [r.value for r in spark.read.parquet(f"{tables_dir}/bulletin_files.parquet").collect()]
+    assert sorted(r[text] for r in flat.collect()) == sorted(b.replace("\n", " ").replace("\r", " ") for b in bodies)
+    both = extraction.union_feeds(spark, tables_dir)
+    codes = [r.classcode for r in both.where("path like '%.txt'").collect()]
+    assert sorted(map(str, codes)) == sorted(str(rules_python.fields(b)["classcode"]) for b in bodies)
+    records = extraction.conform_records(spark, tables_dir)
+    assert both.count() == len(bodies) + records.count()
+
+
+def test_missing_class_codes_come_from_the_most_frequent_code(spark):
+    rows = [("A  b", "2"), ("a b", "1"), ("A B ", "1"), ("A B", None), ("A B", ""), (None, None), ("C", None), ("D", "5"), ("D", "4"), ("d", None)]
+    got = archive_ops.fill_missing_codes(spark.createDataFrame(rows, "file_name string, classcode string"))
+    want = [(a, {3: "1", 9: "4"}.get(i, b), i in (3, 9)) for i, (a, b) in enumerate(rows)]
+    assert_same(got.collect(), want)
