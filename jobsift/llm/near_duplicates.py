@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.llm.bloom import bloom_filter, possible_hits
 from jobsift.llm.shingles import SPACED, ShingleHasher, shingle_rows
 from jobsift.operators.components import connected_components
 from jobsift.session import ship_by_value, stored
@@ -93,7 +94,7 @@ def _collisions(one: str, two: str) -> Column:
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """``token, node, shared, n_shingles`` and PACKS: the rarest shared signature values of each class of equal sets."""
+    """``token, node, tokens, shared, n_shingles`` and PACKS: the rarest shared signature values of each class of equal sets."""
     tokens = classes.select("node", F.posexplode("signature").alias("at", "value")).select(
         "node", F.xxhash64("at", "value").alias("token")
     )
@@ -105,7 +106,8 @@ def _postings(classes: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("classes", "token")).alias("tokens"))
         .join(classes.select("node", "n_shingles", *PACKS), "node")
         .withColumn("shared", F.aggregate("tokens", F.lit(0).cast("bigint"), lambda n, t: n + t.getField("classes")))
-        .select("node", "shared", "n_shingles", *PACKS, F.explode(rarest.getField("token")).alias("token"))
+        .withColumn("tokens", rarest.getField("token"))
+        .select("node", "shared", "n_shingles", *PACKS, "tokens", F.explode("tokens").alias("token"))
     )
 
 
@@ -124,11 +126,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join all classes which are alike, directly or by a chain."""
     postings = stored(_postings(classes), "postings")
-    suspects = postings.select(F.col("node").alias("doc_id")).distinct()
-    sets = stored(
-        docs.join(suspects, "doc_id", "left_semi").mapInArrow(_sets, "node bigint, shingles array<bigint>"),
-        "sets",
-    )
+    # The filter saves a shuffle of all texts; the few sets that it lets through in vain are not used.
+    suspects = bloom_filter(postings.select(F.xxhash64("node").alias("key")).distinct())
+    texts = possible_hits(docs.withColumn("key", F.xxhash64("doc_id")), suspects).select("doc_id", "text")
+    sets = stored(texts.mapInArrow(_sets, "node bigint, shingles array<bigint>"), "sets")
     sizes = F.col("one.n_shingles"), F.col("two.n_shingles")
     alike = (
         (F.col("one.label") != F.col("two.label"))
@@ -145,7 +146,9 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             pairs = labelled.alias("one").join(hubs.select("token", "hub.*").alias("two"), "token").where(alike)
         else:
             apart = labelled.join(hubs.select("token", F.col("hub.label").alias("joined")), "token").where("label != joined")
-            pairs = apart.alias("one").join(labelled.alias("two"), "token").where(alike)
+            # A pair comes out under the least of the tokens that it shares.
+            once = F.array_min(F.array_intersect("one.tokens", "two.tokens")) == F.col("token")
+            pairs = apart.alias("one").join(labelled.alias("two"), "token").where(alike & once)
         ends = F.col("one.node"), F.col("two.node")
         pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
         new = stored(_confirmed(pairs, sets, percent), "links")
