@@ -86,8 +86,15 @@ def archive_records(pages: DataFrame, date: str = "2000-01-01T00:00:00Z") -> Dat
         ).alias("record")
     )
     whole = pages.where("original is null").withColumn("block", F.concat(F.lit(HTTP_HEAD), _chunked("html")))
-    parts = whole.withColumns({"parts": _cut(F.col("block"), SEGMENT_CHARS), "total": F.octet_length("block")})
-    parts = parts.select("page_id", "url", "digest", "total", F.size("parts").alias("last"), F.posexplode("parts").alias("at", "part"))
+    # A bare array column here would bring a filter that repeats the framing before the join.
+    parts = whole.select(
+        "page_id",
+        "url",
+        "digest",
+        F.octet_length("block").alias("total"),
+        F.ceil(F.length("block") / SEGMENT_CHARS).alias("last"),
+        F.posexplode(_cut(F.col("block"), SEGMENT_CHARS)).alias("at", "part"),
+    )
     cut, first = F.col("last") > 1, F.col("at") == 0
     part_id = F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(":"), F.col("at") + 1, F.lit(">"))
     response = parts.select(
