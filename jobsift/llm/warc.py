@@ -38,7 +38,8 @@ def _cut(text: Column, size: int) -> Column:
 
 def _chunked(payload: str) -> Column:
     """A text column with chunked transfer framing."""
-    apart = F.split(F.col(payload), r"(?<=WARC/1)(?=\.1\r\nWARC-Type: )")
+    shown = F.contains(F.col(payload), F.lit(RECORD_START))
+    apart = F.when(shown, F.split(payload, r"(?<=WARC/1)(?=\.1\r\nWARC-Type: )")).otherwise(F.array(payload))
     chunks = F.flatten(F.transform(apart, lambda part: _cut(part, CHUNK_CHARS)))
     framed = F.transform(
         chunks, lambda c: F.concat(F.lower(F.hex(F.octet_length(c))), F.lit(LINE), c, F.lit(LINE))
