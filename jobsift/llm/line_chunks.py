@@ -6,7 +6,8 @@ where a chunk ends. Inside a repeated passage the same chunks come out again, wh
 a document it stands.
 
 Chunks are counted by hash over all documents. Only chunks whose hash repeats are looked at
-with their text: what equals the first occurrence byte by byte is removed from the others.
+with their text: where all texts of a hash are the same byte by byte, the first occurrence
+stays and the others are removed. Different texts that share a hash by chance all stay.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -58,8 +59,10 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     found = found.select("doc_id", "place", "found.*").where("key is not null")
     found = stored(possible_hits(found, bloom_filter(shared)), "repeated_chunks")
     at = F.struct("doc_id", "place")
-    first = found.groupBy("key").agg(F.min(F.struct("doc_id", "place", "chunk")).alias("first"))
-    later = found.join(first, "key").where((F.col("chunk") == F.col("first.chunk")) & (at != F.struct("first.doc_id", "first.place")))
+    # Grouping by text compares every byte; after that only places have to meet.
+    texts = found.groupBy("key", "chunk").agg(F.min(at).alias("first"))
+    first = texts.groupBy("key").agg(F.min("first").alias("first"), F.count("*").alias("texts")).where("texts = 1")
+    later = found.select("doc_id", "place", "key").join(first, "key").where(at != F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
