@@ -62,7 +62,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     # Grouping by text compares every byte; after that only places have to meet.
     texts = found.groupBy("key", "chunk").agg(F.min(at).alias("first"))
     first = texts.groupBy("key").agg(F.min("first").alias("first"), F.count("*").alias("texts")).where("texts = 1")
-    later = found.select("doc_id", "place", "key").join(first, "key").where(at != F.col("first"))
+    # Stored, so that the join reads both sides from a plain shuffle, of which Spark can split a frequent key.
+    later = found.select("doc_id", "place", "key").join(stored(first, "first_places"), "key").where(at != F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
