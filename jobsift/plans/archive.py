@@ -90,11 +90,11 @@ def top_requirement_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.requirement_terms(_archive(spark, tables_dir), 50)
 
 
-def write_postings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the archive partitioned by start_year into a fresh folder and read it back."""
-    out = work_folder(spark, "postings_by_year")
+def write_postings_by_year(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Replace ``folder`` with the archive partitioned by start_year and read it back."""
+    out = folder or work_folder(spark, "postings_by_year")
     sinks.write_by_start_year(_archive(spark, tables_dir), out)
-    return sinks.read_by_start_year(spark, out)
+    return sinks.read_current(spark, out)
 
 
 def write_postings_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:

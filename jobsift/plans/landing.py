@@ -121,12 +121,12 @@ def backfill_postings(bulletins: DataFrame, record_landings: DataFrame) -> DataF
     return extract.union_feeds(text, json)
 
 
-def backfill_bulletins_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bounded rebuild: write the current postings, replacing the output, and read it back."""
-    out = work_folder(spark, "backfill")
+def backfill_bulletins_batch(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Bounded rebuild: replace the content of ``folder`` with the current postings and read it back."""
+    out = folder or work_folder(spark, "backfill")
     postings = backfill_postings(_bulletins(spark, tables_dir), _records(spark, tables_dir))
-    sinks.replace_folder(postings, out)
-    return spark.read.parquet(out)
+    sinks.replace_postings(postings, out)
+    return sinks.read_current(spark, out)
 
 
 def quarantine_split(record_landings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -156,7 +156,7 @@ def quarantine_record_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     decisions.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     good = decisions.where(F.col("reason").isNull()).drop("reason")
     postings = extract.conform_records(records.parse_record_bodies(good))
-    sinks.replace_folder(postings, f"{out}/postings")
+    sinks.replace_postings(postings, f"{out}/postings")
     return spark.read.parquet(f"{out}/quarantine")
 
 

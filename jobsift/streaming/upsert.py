@@ -2,11 +2,11 @@
 
 Landings of both feeds arrive as one stream. Each micro-batch keeps the latest landing
 per path, structures it, and appends its postings together with one version marker
-row per landed path, all under the batch id (a replayed batch replaces its own files).
+row per landed path, all under the batch id (a committed batch is not written again).
 Readers resolve each path to its latest version (greatest landing time, then batch)
 and see exactly that version's rows, so a path's old rows disappear in the same commit
 that adds its new ones; an empty new version leaves the path with no rows.
-``compact`` rewrites the table to its current view.
+``compact`` writes the current view to another folder.
 """
 
 from collections.abc import Callable
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.text import is_hidden
 from jobsift.operators import extract, records
 from jobsift.schema import POSTING_COLUMNS, POSTING_SCHEMA
-from jobsift.sinks.parquet import BATCH_COL, append_postings
+from jobsift.sinks.parquet import BATCH_COL, append_postings, read_batches, replace_postings
 
 MARKER = "version_marker"
 VERSION = "version_at"
@@ -69,7 +69,7 @@ def upsert_writer(table: str) -> Callable[[DataFrame, int], None]:
 
 def current_postings(spark: SparkSession, table: str) -> DataFrame:
     """The table's current view: each path's latest version, 13 posting columns plus path."""
-    rows = spark.read.parquet(table)
+    rows = read_batches(spark, table)
     latest = (
         rows.where(F.col(MARKER))
         .groupBy("path")
@@ -81,5 +81,5 @@ def current_postings(spark: SparkSession, table: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, table: str, output: str) -> None:
-    """Write the current view of ``table`` to ``output`` as plain postings."""
-    current_postings(spark, table).write.mode("overwrite").parquet(output)
+    """Make the current view of ``table`` the content of ``output``, as plain postings."""
+    replace_postings(current_postings(spark, table), output)

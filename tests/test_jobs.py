@@ -181,21 +181,40 @@ def test_upsert_equals_backfill(spark, data_root, scale):
 
 
 def test_write_and_compact_round_trips(spark, data_root, tmp_path):
+    from jobsift.sinks import parquet as sinks
+
     tables_dir = f"{data_root}/odd"
     source = spark.read.parquet(f"{tables_dir}/posting_archive.parquet")
-    appended = archive.write_postings_parquet(spark, tables_dir)
-    assert_same(appended.collect(), source.collect())
-    by_year = archive.write_postings_by_year(spark, tables_dir)
-    assert_same(by_year.drop("start_year").collect(), source.collect())
+    assert_same(archive.write_postings_parquet(spark, tables_dir).collect(), source.collect())
+    for _ in range(2):
+        by_year = archive.write_postings_by_year(spark, tables_dir, f"{tmp_path}/years")
+        assert_same(by_year.collect(), source.withColumn("start_year", F.year("start_date")).collect())
+        backfill = landing.backfill_bulletins_batch(spark, tables_dir, f"{tmp_path}/backfill")
+        assert backfill.count() == landing.backfill_bulletins_batch(spark, tables_dir).count()
+
+    folder = f"{tmp_path}/archive"
+    sinks.replace_postings(source.repartition(16), folder)
+    before = sinks.read_current(spark, folder)
+    sinks.compact_folder(spark, folder)
+    after = sinks.read_current(spark, folder)
+    assert len(after.inputFiles()) < len(before.inputFiles())
+    for rows in (before, after):
+        assert_same(rows.collect(), source.collect())
+
+
+def test_readers_see_only_finished_writes(spark, tmp_path):
     from jobsift.sinks import parquet as sinks
 
-    folder = str(tmp_path / "archive")
-    source.repartition(16).write.parquet(folder)
-    before, _ = sinks.folder_stats(spark, folder)
-    sinks.compact_folder(spark, folder)
-    after, _ = sinks.folder_stats(spark, folder)
-    assert after < before
-    assert_same(spark.read.parquet(folder).collect(), source.collect())
+    folder = str(tmp_path / "postings")
+    fails = spark.range(4).selectExpr("if(id = 3, raise_error('stopped'), id) as id")
+    for write, read in (
+        (sinks.replace_postings, sinks.read_current),
+        (lambda df, to: sinks.append_postings(df, to, df.count()), sinks.read_postings),
+    ):
+        write(spark.range(3), folder)
+        with pytest.raises(Exception, match="stopped"):
+            write(fails, folder)
+        assert read(spark, folder).count() == 3
 
 
 def test_append_is_idempotent_per_batch(spark, data_root, tmp_path):
