@@ -1,13 +1,16 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines.
+"""Removal of passages that repeat across documents, by overlapping chunks of lines.
 
 A line ends at a line break or at the end of a sentence, so that a passage is found again
-when its lines are wrapped in another way. A rolling hash over the last two lines decides
-where a chunk ends. Inside a repeated passage the same chunks come out again, wherever in
-a document it stands.
+when its lines are wrapped in another way. White space at the ends of a line doesn't count.
+
+A chunk is the shortest run of neighbouring lines with at least ``LEAST_CHARS`` characters that
+starts with a line, or that ends with it. Chunks overlap. Every line of a longer passage is in
+a chunk that lies within the passage, so a repeated passage is found from its first line to
+its last, whatever stands around it.
 
 Chunks are counted by hash over all documents. Only chunks whose hash repeats are looked at
-with their text: where all texts of a hash are the same byte by byte, the first occurrence
-stays and the others are removed. Different texts that share a hash by chance all stay.
+with their text: where all texts of a hash are the same, the first occurrence stays and the
+others are removed. Different texts that share a hash by chance all stay.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,67 +19,76 @@ from pyspark.sql import functions as F
 from jobsift.llm.bloom import bloom_filter, possible_hits
 from jobsift.session import stored
 
-# A chunk ends after every second line on average.
-LINES_PER_CHUNK = 2
-# Shorter chunks stay: short phrases repeat by chance.
+# Shorter passages stay: short phrases repeat by chance.
 LEAST_CHARS = 40
-MARK = "\ufdd0"
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
-
-
-def _chunked(docs: DataFrame) -> DataFrame:
-    """``docs`` with an array column ``chunks`` that joins up to the text.
-
-    Chunk ends are marked in the text with a character that Unicode keeps for such use; a text
-    that has it already is a single chunk.
-    """
-    text = F.coalesce("text", F.lit(""))
-    lines = docs.withColumn("lines", F.when(F.contains(text, F.lit(MARK)), F.array(text)).otherwise(F.split(text, LINE_END)))
-
-    def marked(line: Column, before: Column) -> Column:
-        rolling = F.xxhash64(line).bitwiseXOR(F.shiftright(F.xxhash64(before), 1))
-        return F.when(F.pmod(rolling, F.lit(LINES_PER_CHUNK)) == 0, F.concat(line, F.lit(MARK))).otherwise(line)
-
-    before = F.slice(F.concat(F.array(F.lit("")), "lines"), 1, F.size("lines"))
-    joined = F.array_join(F.zip_with("lines", before, marked), "")
-    chunks = F.when(F.size("lines") > 1, F.split(joined, MARK)).otherwise(F.col("lines"))
-    return lines.withColumn("chunks", chunks).drop("lines")
-
-
-def _keyed() -> Column:
-    """Each chunk with its hash, which is NULL for those that are too short to be removed."""
-    key = lambda c: F.when(F.length(c) >= LEAST_CHARS, F.xxhash64(c))
-    # A filter on a bare array column would be moved below the steps that make it and repeat them.
-    return F.transform("chunks", lambda c: F.struct(key(c).alias("key"), c.alias("chunk")))
+# White space after a line belongs to it, so all lines but the first start with another character.
+LINE = r"(?!\z)\s*+[^\n.!?]*+(?:[.!?](?! )[^\n.!?]*+)*+(?:[.!?] |\n|\z)\s*+"
+SPACE = " \t\n\x0b\f\r"
+
+
+def _lines(text: Column) -> Column:
+    """The lines of a text, which join up to it."""
+    return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
+
+
+def _chunks(docs: DataFrame) -> DataFrame:
+    """``doc_id, place, last, chunk``: the chunks of each text, with their first and last line from 0."""
+    lines = docs.select("doc_id", _lines(F.col("text")).alias("lines"))
+    lines = lines.select("doc_id", F.transform("lines", lambda s: F.concat(F.trim(s, F.lit(SPACE)), F.lit("\n"))).alias("lines"))
+    # A line has two characters at least, with its end.
+    most = LEAST_CHARS // 2
+    enough = lambda *s: sum(map(F.length, s), F.lit(0)) >= LEAST_CHARS
+
+    # Two lines are mostly enough; more are gone through only where they are not.
+    def onward(line: Column, i: Column) -> Column:
+        more = F.aggregate(F.slice("lines", i + 1, most), F.lit(""), lambda c, s: F.when(enough(c), c).otherwise(F.concat(c, s)))
+        following = F.get("lines", i + 1)
+        return F.when(enough(line), line).when(enough(line, following), F.concat(line, following)).otherwise(more)
+
+    def back(line: Column, i: Column) -> Column:
+        before = F.reverse(F.slice("lines", F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, F.lit(most))))
+        more = F.aggregate(before, F.lit(""), lambda c, s: F.when(enough(c), c).otherwise(F.concat(s, c)))
+        previous = F.get("lines", i - 1)
+        return F.when(enough(line), None).when(enough(line, previous), F.when(enough(previous), F.concat(previous, line))).otherwise(more)
+
+    both = F.concat(F.transform("lines", onward), F.transform("lines", back))
+    found = lines.select("doc_id", F.size("lines").alias("n_lines"), F.posexplode(both).alias("at", "chunk")).where(enough("chunk"))
+    more = F.length("chunk") - F.length(F.replace("chunk", F.lit("\n"))) - 1
+    # A chunk that is long enough without its last line is not the shortest from its first line on, so it is new.
+    new = F.length("chunk") - F.length(F.substring_index("chunk", "\n", -2)) >= LEAST_CHARS
+    place = F.when(F.col("at") < F.col("n_lines"), F.col("at")).otherwise(F.col("at") - F.col("n_lines") - more)
+    found = found.where((F.col("at") < F.col("n_lines")) | new)
+    return found.select("doc_id", place.alias("place"), (place + more).alias("last"), "chunk")
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, places``: the chunks of each document that an earlier place has, from 0."""
-    chunks = _chunked(docs.select("doc_id", "text"))
-    keys = chunks.select(F.explode(_keyed().getField("key")).alias("key")).where("key is not null")
-    shared = stored(keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "shared_chunks")
-    found = chunks.select("doc_id", F.posexplode(_keyed()).alias("place", "found"))
-    found = found.select("doc_id", "place", "found.*").where("key is not null")
-    found = stored(possible_hits(found, bloom_filter(shared)), "repeated_chunks")
-    at = F.struct("doc_id", "place")
+    """``doc_id, places``: the lines of each document that repeat an earlier passage, from 0."""
+    chunks = _chunks(docs).withColumn("key", F.xxhash64("chunk"))
+    keys = chunks.select("key")
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"), "shared_chunks")
+    found = stored(possible_hits(chunks, bloom_filter(shared)), "repeated_chunks")
     # Grouping by text compares every byte; after that only places have to meet.
-    texts = found.groupBy("key", "chunk").agg(F.min(at).alias("first"))
+    texts = found.groupBy("key", "chunk").agg(F.min(F.struct("doc_id", "place", "last")).alias("first"))
     first = texts.groupBy("key").agg(F.min("first").alias("first"), F.count("*").alias("texts")).where("texts = 1")
     # Stored, so that the join reads both sides from a plain shuffle, of which Spark can split a frequent key.
-    later = found.select("doc_id", "place", "key").join(stored(first, "first_places"), "key").where(at != F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    later = found.select("doc_id", "place", "last", "key").join(stored(first.select("key", "first"), "first_places"), "key")
+    # A chunk that overlaps its own first occurrence is still a part of that.
+    later = later.where(~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | (F.col("place") > F.col("first.last")))
+    places = F.array_distinct(F.flatten(F.collect_set(F.sequence("place", "last"))))
+    return later.groupBy("doc_id").agg(places.alias("places"))
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text and any others) with shorter texts, and ``removed``, the chunks taken out.
+    """``docs`` (doc_id, text and any others) with shorter texts, and ``removed``, the lines taken out.
 
     The first occurrence of a passage, by doc_id and place, stays where it is. Texts
     without repeats, empty ones and NULL come back as they are. A text of repeats only becomes
     empty. Rows that repeat a doc_id are treated as one document and lose the same places.
     """
     marked = docs.join(repeated_chunks(docs), "doc_id", "left")
-    cut = _chunked(marked.where("places is not null"))
-    kept = F.filter("chunks", lambda chunk, i: ~F.array_contains("places", i))
-    cut = cut.withColumn("text", F.array_join(kept, "")).withColumn("removed", F.size("places"))
-    whole = marked.where("places is null").withColumn("removed", F.lit(0))
-    return whole.select(*docs.columns, "removed").unionByName(cut.select(*docs.columns, "removed"))
+    kept = F.filter(_lines(F.col("text")), lambda line, i: ~F.array_contains("places", i))
+    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
+    return marked.select(
+        *[text.alias(c) if c == "text" else c for c in docs.columns],
+        F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).alias("removed"),
+    )

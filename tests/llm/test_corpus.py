@@ -94,6 +94,19 @@ def test_repeated_passages_go_from_later_documents(spark, docs, nothing, texts):
     assert line_chunks.without_repeated_chunks(nothing).count() == 0
 
 
+def without_repeats(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_chunks.without_repeated_chunks(rows).orderBy("doc_id").collect()]
+
+
+def test_repeated_passages_of_a_few_lines_go_whole(spark):
+    for seed in range(8):
+        passage = [" ".join(words(11, f"{seed} {i}")) + "." for i in range(5)]
+        one = f"Here is how text {seed} starts.\n" + "\n".join(passage) + "\nAnd its end."
+        two = f"Another start {seed}. " + " ".join(passage) + " Another end."
+        assert without_repeats(spark, [one, two]) == [one, f"Another start {seed}. Another end."]
+
+
 def test_tokens_equal_the_models_own_and_decode(docs, nothing, texts):
     model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     rows = {r.doc_id: r for r in pieces.decode_tokens(pieces.encode_texts(docs, MODEL), MODEL).collect()}
