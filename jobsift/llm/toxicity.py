@@ -1,14 +1,16 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words fall into a few symbols: insult, threat, target, negation, reporting verb, and the
-ends of clauses and sentences. Three small transducers rewrite the symbols of a text in
-turn: one marks what a negation rules out, one marks what is only reported, one marks what
-is aimed at somebody. They are composed into a single table before any text is read. Each
+ends of clauses and sentences. Small transducers rewrite the symbols of a text in turn. The
+first reads each text from its end and marks what is aimed at somebody named later in the
+clause. The others mark what a negation rules out, what is only reported, and what is aimed at
+somebody named before; they are composed into a single table before any text is read. Each
 kind of match that comes out of it has a weight, and the weighted matches of a text, not
 its single words, make the score.
 
 Insults are learned from labelled texts, in whatever language they are written; the other
-symbols are short word lists. The weights are fitted on the same labelled sample.
+symbols are short word lists. The weights are fitted on the same labelled sample, around a
+prior that counts threats as toxic where the sample has none to learn from.
 """
 
 from collections.abc import Iterator
@@ -41,6 +43,9 @@ WORD_LISTS = {
 # What the last transducer gives out for an insult or a threat, besides the plain symbol.
 NEGATED, REPORTED, AIMED = 8, 9, 10
 MATCHES = [INSULT, THREAT, NEGATED, REPORTED, AIMED]
+# Weights that the fit starts from and that stay for matches the labelled texts don't have. A
+# text of which 1 in 100 is toxic gets to 4 in 100 by one threat, and to 4 in 10 if it is aimed.
+PRIOR = {THREAT: 2.0, AIMED: 6.0}
 LETTERS = byte_values(bytes(b for b in range(128) if not chr(b).isalpha() and chr(b) != "'"))
 
 Transducer = dict[tuple[int, int], tuple[int, int]]
@@ -66,23 +71,29 @@ def compose(first: Transducer, then: Transducer) -> Transducer:
     return table
 
 
+AIM = marker(TARGET, {CLAUSE, SENTENCE}, {INSULT, THREAT}, AIMED)
 GRAMMAR = compose(
     compose(
-        marker(NEGATION, {CLAUSE, SENTENCE}, {INSULT, THREAT}, NEGATED),
-        marker(REPORT, {SENTENCE}, {INSULT, THREAT}, REPORTED),
+        marker(NEGATION, {CLAUSE, SENTENCE}, {INSULT, THREAT, AIMED}, NEGATED),
+        marker(REPORT, {SENTENCE}, {INSULT, THREAT, AIMED}, REPORTED),
     ),
-    marker(TARGET, {CLAUSE, SENTENCE}, {INSULT, THREAT}, AIMED),
+    AIM,
 )
 
 
+def rewrite(symbols: list[int], table: Transducer) -> list[int]:
+    """What a transducer gives out for ``symbols``."""
+    state, given = 0, []
+    for symbol in symbols:
+        state, out = table[state, symbol]
+        given.append(out)
+    return given
+
+
 def matches(symbols: list[int]) -> list[int]:
     """How often each of MATCHES comes out of the grammar."""
-    state, counts = 0, dict.fromkeys(MATCHES, 0)
-    for symbol in symbols:
-        state, out = GRAMMAR[state, symbol]
-        if out in counts:
-            counts[out] += 1
-    return list(counts.values())
+    given = rewrite(rewrite(symbols[::-1], AIM)[::-1], GRAMMAR)
+    return [given.count(kind) for kind in MATCHES]
 
 
 @dataclass
@@ -171,7 +182,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_D
     times = np.array([r["count"] for r in rows])
     share = {k: shares[k] / max(1, times[y == k].sum()) for k in (0, 1)}
     weight = np.where(y == 1, share[1], share[0]) * times * times.sum()
-    model.weights = fit_logistic(np.log1p([r["counts"] for r in rows]), y, weight)
+    model.weights = fit_logistic(np.log1p([r["counts"] for r in rows]), y, weight, prior=[PRIOR.get(kind, 0.0) for kind in MATCHES])
     return model
 
 

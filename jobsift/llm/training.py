@@ -26,14 +26,20 @@ def sample_by_label(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights of a logistic model, the last one for the constant; Newton's method."""
+def fit_logistic(
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0, prior: list[float] | None = None
+) -> np.ndarray:
+    """Weights of a logistic model, the last one for the constant; Newton's method.
+
+    ``ridge`` draws the weights towards ``prior``, or towards 0 without one.
+    """
     x = np.column_stack([x, np.ones(len(x))])
+    centre = np.append(np.zeros(x.shape[1] - 1) if prior is None else prior, 0.0)
     w = np.zeros(x.shape[1])
     penalty = np.diag([ridge] * (x.shape[1] - 1) + [1e-6])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (p - y)) + penalty @ w
+        slope = x.T @ (weight * (p - y)) + penalty @ (w - centre)
         curve = (x.T * (weight * p * (1 - p) + 1e-9)) @ x + penalty
         step = np.linalg.solve(curve, slope)
         w -= step

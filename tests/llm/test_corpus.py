@@ -182,3 +182,16 @@ def test_grammar_marks_negated_reported_and_aimed_insults():
     assert t.matches([t.NEGATION, t.INSULT, t.CLAUSE, t.INSULT]) == [1, 0, 1, 0, 0]
     assert t.matches([t.REPORT, t.CLAUSE, t.INSULT, t.SENTENCE, t.THREAT]) == [0, 1, 0, 1, 0]
     assert t.matches([t.TARGET, t.INSULT]) == [0, 0, 0, 0, 1]
+
+
+def test_threats_count_though_no_labelled_text_has_one(spark, data_root):
+    t = toxicity
+    assert t.matches([t.THREAT, t.TARGET]) == t.matches([t.TARGET, t.THREAT]) == [0, 0, 0, 0, 1]
+    assert t.matches([t.THREAT, t.CLAUSE, t.TARGET]) == [0, 1, 0, 0, 0]
+    assert t.matches([t.NEGATION, t.THREAT, t.TARGET]) == [0, 0, 1, 0, 0]
+    found, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    model = t.learn_toxicity(found, labels.selectExpr("doc_id", "toxic as label"))
+    # Made up for the test.
+    rows = spark.createDataFrame([(0, "I will kill you"), (1, "Kill the process"), (2, "I will call you")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in t.score_toxicity(rows, model).collect()}
+    assert score[0] > 0.3 > score[1] > score[2]
