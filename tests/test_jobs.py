@@ -13,6 +13,7 @@ from jobsift.operators import archive as archive_ops
 from jobsift.operators import graph, similarity
 from jobsift.operators import landing as L
 from jobsift.plans import archive, extraction, landing, streams
+from jobsift.streaming import monitors
 
 
 def current(rows):
@@ -360,3 +361,20 @@ def test_missing_class_codes_come_from_the_most_frequent_code(spark):
     got = archive_ops.fill_missing_codes(spark.createDataFrame(rows, "file_name string, classcode string"))
     want = [(a, {3: "1", 9: "4"}.get(i, b), i in (3, 9)) for i, (a, b) in enumerate(rows)]
     assert_same(got.collect(), want)
+
+
+def test_a_mistyped_year_closes_no_weeks(spark, tmp_path):
+    day = datetime.date
+    # Made up for the test: the second posting of the first batch should say 2016.
+    batches = [[day(2016, 1, 5), day(2068, 1, 6), None], [day(2016, 1, 7), day(2016, 3, 1)], [day(2016, 6, 1)]]
+    misdated = 0
+    for dates in batches:
+        rows = [(d, datetime.datetime(2016, 1, 8)) for d in dates]
+        spark.createDataFrame(rows, "start_date date, landed_at timestamp").coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        postings = spark.readStream.schema("start_date date, landed_at timestamp").parquet(f"{tmp_path}/in")
+        query = monitors.start_append(monitors.weekly_openings(postings), f"{tmp_path}/checkpoint", f"{tmp_path}/out")
+        query.awaitTermination()
+        misdated += sum(p.observedMetrics["openings"].misdated for p in query.recentProgress if p.numInputRows)
+    weeks = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert sorted((r.week_start, r.postings) for r in weeks) == [(day(2016, 1, 4), 2), (day(2016, 2, 29), 1)]
+    assert misdated == 1
