@@ -107,6 +107,12 @@ def test_repeated_passages_of_a_few_lines_go_whole(spark):
         assert without_repeats(spark, [one, two]) == [one, f"Another start {seed}. Another end."]
 
 
+def test_repeated_blocks_of_short_lines_go_whole(spark):
+    menu = "\n".join(" ".join(words(3, f"item {i}")) for i in range(30))
+    one, two = f"The first page has its own heading here.\n{menu}\nIts end.", f"Another page.\n{menu}\nAnother end."
+    assert without_repeats(spark, [one, two, "w1\n" * 15]) == [one, "Another page.\nAnother end.", "w1\n" * 15]
+
+
 def test_tokens_equal_the_models_own_and_decode(docs, nothing, texts):
     model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     rows = {r.doc_id: r for r in pieces.decode_tokens(pieces.encode_texts(docs, MODEL), MODEL).collect()}
