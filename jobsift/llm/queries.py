@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import decontamination, fingerprints, language, line_chunks, near_duplicates, pieces, quality, toxicity, url_filter, warc
+from jobsift.llm import decontamination, fingerprints, language, line_chunks, near_duplicates, packing, pieces, quality, toxicity, url_filter, warc
 from jobsift.session import work_folder
 from jobsift.sources.tables import read_table
 
@@ -106,3 +106,15 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return line_chunks.without_repeated_chunks(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "text", "removed"
     )
+
+
+# Tokens of a training sequence.
+SEQUENCE = 1024
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in sequences of ``SEQUENCE`` tokens, with a checksum of its ids."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file, SEQUENCE)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return packing.pack_pieces(digests, SEQUENCE)
