@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import decontamination, fingerprints, language, line_chunks, near_duplicates, packing, pieces, quality, toxicity, url_filter, warc
+from jobsift.llm import decontamination, fingerprints, language, line_chunks, near_duplicates, packing, pieces, quality, ranking, toxicity, url_filter, warc
 from jobsift.session import work_folder
 from jobsift.sources.tables import read_table
 
@@ -118,3 +118,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file, SEQUENCE)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
     return packing.pack_pieces(digests, SEQUENCE)
+
+
+def best_documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return ranking.rank_documents(docs, items)
