@@ -61,6 +61,3 @@ RECORD_LANDING_SCHEMA = T.StructType(
         T.StructField("body", T.StringType(), True),
     ]
 )
-
-# Only yyyy-MM-dd strings are dates, and NaN and Infinity are no numbers.
-RECORD_OPTIONS = {"dateFormat": "yyyy-MM-dd", "allowNonNumericNumbers": "false"}

@@ -315,20 +315,35 @@ def test_long_chain_of_titles_is_one_group(spark):
     assert {(r.group_code, r.group_size) for r in groups} == {("0000", 300)}
 
 
-def test_only_plain_dates_and_numbers_are_read(spark, tmp_path):
+def test_dates_and_numbers_of_records(spark, tmp_path):
     from jobsift.operators.records import parse_record_bodies
-    from jobsift.sources.folders import read_record_folder
-
+    from jobsift.sources import folders
+
+    day, inf = datetime.date, float("inf")
+    dates = {
+        '"2016-02-05"': day(2016, 2, 5), '"2016-2-5"': day(2016, 2, 5), '"2016-2"': day(2016, 2, 1), '"2016"': day(2016, 1, 1),
+        '" 2016-02-05 "': day(2016, 2, 5), '"2016-02-05T10:00"': day(2016, 2, 5), '"2016-02-05 x"': day(2016, 2, 5),
+        '"2016-02-30"': None, '"02/05/2016"': None, '"soon"': None, '""': None, "null": None, "true": None,
+    }
+    numbers = {'"Infinity"': inf, '"-Infinity"': -inf, "5": 5.0, "1.5e3": 1500.0, '"5"': None, '"52,000"': None, "null": None, "[1]": None}
+    rows = [(text, "null", want, None) for text, want in dates.items()] + [("null", text, None, want) for text, want in numbers.items()]
+    rows.append(('"2016"', '"NaN"', day(2016, 1, 1), "nan"))
     folder = tmp_path / "a b"
     folder.mkdir()
-    body = '{"start_date": "%s", "salary_start": %s}'
-    bodies = [body % x for x in (("2016-2-5", '"NaN"'), ("2016", '"Infinity"'), ("2016-02-05", "5"))]
-    for i, text in enumerate(bodies):
-        (folder / f"{i}.json").write_text(text)
-    table = spark.createDataFrame([(f"/{i}.json", b) for i, b in enumerate(bodies)], "path string, body string")
-    want = [("/0.json", None, None), ("/1.json", None, None), ("/2.json", datetime.date(2016, 2, 5), 5.0)]
-    for found in (read_record_folder(spark, str(folder)), parse_record_bodies(table)):
-        assert sorted(map(tuple, found.select("path", "start_date", "salary_start").collect())) == want
+    bodies = [(f"/{i:02}.json", f'{{"start_date": {d}, "salary_start": {n}, "file_name": "x"}}') for i, (d, n, _, _) in enumerate(rows)]
+    for path, body in bodies:
+        (folder / path[1:]).write_text(body)
+    folders.stream_record_folder(spark, str(folder)).writeStream.trigger(availableNow=True).option(
+        "checkpointLocation", f"{tmp_path}/checkpoint"
+    ).start(f"{tmp_path}/out").awaitTermination()
+    for found in (
+        parse_record_bodies(spark.createDataFrame(bodies, "path string, body string")),
+        folders.read_record_folder(spark, str(folder)),
+        spark.read.parquet(f"{tmp_path}/out"),
+    ):
+        got = sorted(found.selectExpr("path", "start_date", "if(isnan(salary_start), 'nan', cast(salary_start as string)) as n", "file_name").collect())
+        want = [(path, d, None if n is None else str(n).replace("inf", "Infinity"), "x") for (path, _), (_, _, d, n) in zip(bodies, rows)]
+        assert list(map(tuple, got)) == want
 
 
 @pytest.mark.parametrize(
