@@ -46,3 +46,9 @@ DEADLINE_SECTION = r"(?sU)APPLICATION DEADLINE(.*?)(?:SELECTION PROCESS|\z)"
 DEADLINE_DATE = r"(?iU)(" + MONTHS_ANY_CASE + r")\s+(\d{1,2}),\s+(\d{4})"
 SALARY_TOLERANT = r"(?U)\$\s?(\d{1,3}(?:,\d{3})+)(?:\s*to\s*\$\s?(\d{1,3}(?:,\d{3})+))?"
 OPEN_DATE_TOLERANT = r"(?iU)open date:\s*(\d{1,2})[-/](\d{1,2})[-/](\d{4}|\d{2})"
+
+# File names end like 'CLERK 1742 021516.txt': class code, then opening date as MMDDYY.
+NAMED_POSTING = r" ([0-9]{4}) ([0-9]{6})(?![0-9])"
+
+# Heading lines: capitals without small letters or digits, or a line that only says 'Notes:'.
+HEADING = r"(?:[^\p{Lu}\p{Ll}\p{Nd}]*+\p{Lu}){3}[^\p{Ll}\p{Nd}]*+|(?i:notes?:)"

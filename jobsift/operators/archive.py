@@ -259,3 +259,27 @@ def requirement_terms(postings: DataFrame, n: int = 50) -> DataFrame:
     top = counts.orderBy(F.col("occurrences").desc(), F.col("word").asc()).limit(n)
     w = Window.orderBy(F.col("occurrences").desc(), F.col("word").asc())
     return top.select(F.row_number().over(w).alias("rank"), "word", "occurrences")
+
+
+def fill_missing_pay(postings: DataFrame) -> DataFrame:
+    """``postings`` with the pay in force where both salaries are NULL, and ``pay_date``.
+
+    In force is the pay of the class's latest posting that opened on the same day or before and
+    states two finite salaries in order; of several on that day the highest. ``pay_date`` is that
+    posting's opening date, NULL where nothing was filled in. Pay that was filled in is no source.
+    """
+    low, high, keys = F.col("salary_start"), F.col("salary_end"), ["classcode", "start_date"]
+    known = (F.col("classcode") != "") & F.col("start_date").isNotNull()
+    missing = F.coalesce(known & low.isNull() & high.isNull(), F.lit(False))
+    # NaN and Infinity are greater than every other number.
+    paying = known & (low <= high) & (high < float("inf")) & (low > float("-inf"))
+    pay = F.struct("salary_start", "salary_end")
+    stated = postings.where(paying).groupBy(*keys).agg(F.max(pay).alias("pay"))
+    asked = postings.where(missing).select(*keys, F.lit(None).cast(stated.schema["pay"].dataType).alias("pay"))
+    # One row per class and day is sorted, however many postings a class has.
+    days = stated.unionByName(asked.distinct()).groupBy(*keys).agg(F.max("pay").alias("pay"))
+    so_far = Window.partitionBy("classcode").orderBy("start_date")
+    source = F.when(F.col("pay").isNotNull(), F.struct(F.col("start_date").alias("pay_date"), "pay.*"))
+    in_force = days.select(*keys, F.last(source, ignorenulls=True).over(so_far).alias("source"))
+    filled = postings.where(missing).drop("salary_start", "salary_end").join(in_force, keys, "left").select("*", "source.*")
+    return postings.where(~missing).withColumn("pay_date", F.lit(None).cast("date")).unionByName(filled.drop("source"))

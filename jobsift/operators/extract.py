@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import fields
-from jobsift.functions.text import flatten
+from jobsift.functions import patterns as P
+from jobsift.functions.text import file_name_of, flatten, strip, two_digit_year
 from jobsift.schema import POSTING_COLUMNS
 
 FLAT = "__flat"
@@ -83,3 +84,47 @@ def position_variants(df: DataFrame, text_col: str = "value") -> DataFrame:
         fields.file_name(raw).alias("position_raw"),
         fields.position(flatten(raw)).alias("position_flat"),
     )
+
+
+def complete_from_names(postings: DataFrame) -> DataFrame:
+    """``postings`` with class code and opening date taken from the file name where the text has none.
+
+    ``filled`` lists the columns completed this way, ``conflicts`` those for which text and name
+    have different values; the text's value stays.
+    """
+    name = file_name_of("path")
+    code, digits = (F.regexp_extract(name, P.NAMED_POSTING, i) for i in (1, 2))
+    day = F.try_to_date(F.concat(F.substring(digits, 1, 4), two_digit_year(F.substring(digits, 5, 2))), "MMddyyyy")
+    named = {"classcode": F.when(code != "", code), "start_date": F.when(digits != "", day)}
+
+    def columns_where(condition) -> Column:
+        return F.array_compact(F.array(*[F.when(condition(F.col(c), value), c) for c, value in named.items()]))
+
+    return postings.select(
+        *[F.coalesce(c, named[c]).alias(c) if c in named else c for c in postings.columns],
+        columns_where(lambda text, value: text.isNull() & value.isNotNull()).alias("filled"),
+        columns_where(lambda text, value: text != value).alias("conflicts"),
+    )
+
+
+def split_sections(files: DataFrame, text_col: str = "value") -> DataFrame:
+    """``path, section, heading, text`` for each section of each text, numbered from 1.
+
+    A section runs from its heading line to the next one. Lines before the first heading are a
+    section without one. Every line that is not blank is in one section; a blank text has none.
+    """
+    lines = files.select("path", fields.stripped_lines(text_col).alias("lines"))
+    # Line 0 stands for the heading that the beginning lacks.
+    heads = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: F.element_at("lines", i).rlike(f"^(?:{P.HEADING})$"))
+    heads = lines.select("path", "lines", F.concat(F.array(F.lit(0)), heads, F.array(F.size("lines") + 1)).alias("heads"))
+
+    def section(head: Column, i: Column) -> Column:
+        own = F.slice("lines", head + 1, F.element_at("heads", i + 2) - head - 1)
+        title = F.when(head > 0, strip(F.regexp_replace(F.upper(F.get("lines", head - 1)), F.lit(r":\z"), F.lit(""))))
+        return F.struct(title.alias("heading"), F.array_join(F.filter(own, lambda line: line != ""), "\n").alias("text"))
+
+    sections = F.transform(F.slice("heads", F.lit(1), F.size("heads") - 1), section)
+    sections = F.filter(sections, lambda s: s["heading"].isNotNull() | (s["text"] != ""))
+    # An inner explode would first filter by the size of its array, and work that out again from the text.
+    found = heads.select("path", sections.alias("sections")).select("path", F.posexplode_outer("sections").alias("at", "s"))
+    return found.where("at is not null").select("path", (F.col("at") + 1).alias("section"), "s.heading", "s.text")

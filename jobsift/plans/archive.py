@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsift.operators import archive, graph
+from jobsift.operators import archive, graph, related
 from jobsift.sinks import parquet as sinks
 from jobsift.session import work_folder
 from jobsift.sources.tables import read_table
@@ -90,6 +90,17 @@ def top_requirement_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.requirement_terms(_archive(spark, tables_dir), 50)
 
 
+def fill_missing_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive with missing pay taken from what its class was paid when the posting opened."""
+    return archive.fill_missing_pay(_archive(spark, tables_dir))
+
+
+def similar_classes_by_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each class the five others whose requirement texts are most alike."""
+    texts = _archive(spark, tables_dir).where("classcode is not null and req is not null")
+    return related.most_alike(texts, "classcode", "req", 5)
+
+
 def write_postings_by_year(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Replace ``folder`` with the archive partitioned by start_year and read it back."""
     out = folder or work_folder(spark, "postings_by_year")

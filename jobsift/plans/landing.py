@@ -1,9 +1,11 @@
 """Jobs over the landing tables ``bulletin_files`` and ``record_files``."""
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.operators import classify, extract, landing, records, similarity
+from jobsift.operators import classify, drift, extract, landing, openings, records, similarity, versions, word_index
 from jobsift.operators.files import HEAD, content_head, current_files, first_landed_files
 from jobsift.schema import POSTING_COLUMNS
 from jobsift.sinks import parquet as sinks
@@ -110,15 +112,22 @@ def validate_record_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select("path", "modified_at", "status", "missing_keys", "unknown_keys", "bad_fields")
 
 
-def backfill_postings(bulletins: DataFrame, record_landings: DataFrame) -> DataFrame:
-    """Postings of the folders' current contents: latest version per path, skips applied."""
+def landed_postings(
+    bulletins: DataFrame, record_landings: DataFrame, choose: Callable[[DataFrame, str], DataFrame], keep: Sequence[str] = ("path",)
+) -> DataFrame:
+    """Postings of one landing of each file, as ``choose`` selects it, with ``keep`` columns."""
     # Structure every landing first: the per-path selection then shuffles postings,
     # not whole documents.
     staged = bulletins.withColumn(HEAD, F.substring("value", 1, 1))
     structured = extract.structure_bulletins(staged, keep=("path", "modified_at", HEAD))
-    text = current_files(structured, HEAD).select(*POSTING_COLUMNS, "path")
-    json = extract.conform_records(records.parse_record_bodies(current_files(record_landings, "body")))
-    return extract.union_feeds(text, json)
+    text = choose(structured, HEAD).select(*POSTING_COLUMNS, *keep)
+    json = records.parse_record_bodies(choose(record_landings, "body"), keep=keep)
+    return extract.union_feeds(text, extract.conform_records(json, keep=keep))
+
+
+def backfill_postings(bulletins: DataFrame, record_landings: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:
+    """Postings of the folders' current contents: latest version per path, skips applied."""
+    return landed_postings(bulletins, record_landings, current_files, keep)
 
 
 def backfill_bulletins_batch(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -169,6 +178,56 @@ def classify_job_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.predict_job_type(model, postings)
 
 
+def consolidate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The master posting table: one row per job opening, however often it was announced."""
+    postings = backfill_postings(_bulletins(spark, tables_dir), _records(spark, tables_dir), keep=("path", "modified_at"))
+    return openings.merge_announcements(postings)
+
+
+def posting_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each posting field that changed when its file landed again."""
+    return versions.posting_changes(_bulletins(spark, tables_dir), _records(spark, tables_dir))
+
+
+def reconcile_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings that the archive lacks, has too often or has without a landed file."""
+    ingested = landed_postings(_bulletins(spark, tables_dir), _records(spark, tables_dir), first_landed_files)
+    return openings.count_differences(ingested, read_table(spark, tables_dir, "posting_archive"))
+
+
+def record_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and value types of the landed records by month, with what is new."""
+    return drift.schema_drift(_records(spark, tables_dir))
+
+
+def repair_postings_from_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bulletins' postings, completed from their file names."""
+    staged = _bulletins(spark, tables_dir).withColumn(HEAD, F.substring("value", 1, 1))
+    structured = extract.structure_bulletins(staged, keep=("path", "modified_at", HEAD))
+    return extract.complete_from_names(current_files(structured, HEAD).select("path", *POSTING_COLUMNS))
+
+
+def split_bulletin_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every section of the current bulletins under its heading."""
+    return extract.split_sections(current_files(_bulletins(spark, tables_dir), "value"))
+
+
+SEARCHES = {
+    1: ["permit intake clerk"],
+    2: ["probationary period", "seniority credit", "written test"],
+    3: ["heavy lifting", "night", "overtime"],
+}
+
+
+def rank_bulletins_for_searches(
+    spark: SparkSession, tables_dir: str, searches: Mapping[int, Sequence[str]] = SEARCHES, folder: str | None = None
+) -> DataFrame:
+    """Store the word index of the current bulletins in ``folder`` and answer ``searches`` from it."""
+    index = folder or work_folder(spark, "word_index")
+    word_index.write_index(current_files(_bulletins(spark, tables_dir), "value"), index)
+    return word_index.rank_files(spark, index, searches)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views by name) stating what each job returns.
 # ---------------------------------------------------------------------------
