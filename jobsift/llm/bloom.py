@@ -1,14 +1,17 @@
-"""A blocked Bloom filter as a small table, built and probed with native expressions.
+"""Keeping the rows whose key may be in a list, by a blocked Bloom filter of native expressions.
 
-Each key sets four bits in one 64-bit block, so a probe is one lookup. The table never has
-more than ``BLOCKS`` rows, which makes it safe to send to every task however many keys it
-holds; more keys only mean more false hits, which an exact step has to remove anyway.
+Each key of the list sets four bits in one 64-bit block, so a probe is one lookup in a small table that
+is sent to every task. The table has ``BLOCKS`` rows at most, which serve ``CAPACITY`` keys with less than
+one false hit in a hundred rows. A longer list is joined by key instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCKS = 1 << 18
+from jobsift.session import stored
+
+BLOCKS = 1 << 19
+CAPACITY = 2_000_000
 
 
 def _block() -> Column:
@@ -25,11 +28,14 @@ def bloom_filter(keys: DataFrame) -> DataFrame:
     return keys.groupBy(_block().alias("block")).agg(F.bit_or(_bits()).alias("bits"))
 
 
-def possible_hits(rows: DataFrame, bloom: DataFrame) -> DataFrame:
-    """The rows whose ``key`` may be in the filter: all that are, and a few others."""
+def possible_hits(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` may be among ``keys``: all that are, and a few others."""
+    keys = stored(keys.select("key"), "keys")
+    if keys.count() > CAPACITY:
+        return rows.join(keys, "key", "left_semi")
     probed = rows.withColumns({"block": _block(), "own_bits": _bits()})
     return (
-        probed.join(F.broadcast(bloom), "block")
+        probed.join(F.broadcast(bloom_filter(keys)), "block")
         .where(F.col("bits").bitwiseAND(F.col("own_bits")) == F.col("own_bits"))
         .drop("block", "bits", "own_bits")
     )

@@ -9,7 +9,7 @@ sketch of the whole.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.llm.bloom import bloom_filter, possible_hits
+from jobsift.llm.bloom import possible_hits
 
 SKETCH = 128
 SHINGLE_WORDS = 5
@@ -103,7 +103,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     firsts = _guests(docs)
     # The filter leaves few texts to shuffle for the exact join.
     keyed = docs.drop("bucket").withColumn("key", F.xxhash64("doc_id"))
-    guests = possible_hits(keyed, bloom_filter(firsts.select(F.xxhash64("doc_id").alias("key")))).drop("key")
+    guests = possible_hits(keyed, firsts.select(F.xxhash64("doc_id").alias("key"))).drop("key")
     guests = guests.join(firsts, "doc_id")
     return docs.withColumn("guest", F.lit(0)).unionByName(guests.withColumn("guest", F.lit(1)))
 

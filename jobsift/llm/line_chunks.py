@@ -1,81 +1,97 @@
-"""Removal of passages that repeat across documents, by overlapping chunks of lines.
+"""Removal of passages that repeat across documents, by content-defined chunks of lines.
 
 A line ends at a line break or at the end of a sentence, so that a passage is found again
 when its lines are wrapped in another way. White space at the ends of a line doesn't count.
 
-A chunk is the shortest run of neighbouring lines with at least ``LEAST_CHARS`` characters that
-starts with a line, or that ends with it. Chunks overlap. Every line of a longer passage is in
-a chunk that lies within the passage, so a repeated passage is found from its first line to
-its last, whatever stands around it.
+A rolling hash over the hashes of two neighbouring lines gives each line end one bit. A chunk runs
+from the last end with the same bit to this one, over ``MOST_LINES`` lines at most. Inside a repeated
+passage the same chunks come out again, wherever in a document it stands, and three line ends are
+enough to hold a whole chunk. A repeated chunk is then extended backwards as far as the lines are those before
+its first occurrence, so that a passage goes from its first line to its last.
 
-Chunks are counted by hash over all documents. Only chunks whose hash repeats are looked at
-with their text: where all texts of a hash are the same, the first occurrence stays and the
-others are removed. Different texts that share a hash by chance all stay.
+Runs of two lines or more are removed, single lines stay. Hashes only find repeats: all lines are also
+compared byte by byte, and a line stays if its hash stands for different texts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.bloom import bloom_filter, possible_hits
+from jobsift.llm.bloom import possible_hits
 from jobsift.session import stored
 
 # Shorter passages stay: short phrases repeat by chance.
 LEAST_CHARS = 40
+MOST_LINES = 4
+# A passage may begin so many lines before its first whole chunk.
+BEFORE = 3
 # White space after a line belongs to it, so all lines but the first start with another character.
 LINE = r"(?!\z)\s*+[^\n.!?]*+(?:[.!?](?! )[^\n.!?]*+)*+(?:[.!?] |\n|\z)\s*+"
 SPACE = " \t\n\x0b\f\r"
 
 
-def _lines(text: Column) -> Column:
+def _lines() -> Column:
     """The lines of a text, which join up to it."""
-    return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
-
-
-def _chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, place, last, chunk``: the chunks of each text, with their first and last line from 0."""
-    lines = docs.select("doc_id", _lines(F.col("text")).alias("lines"))
-    lines = lines.select("doc_id", F.transform("lines", lambda s: F.concat(F.trim(s, F.lit(SPACE)), F.lit("\n"))).alias("lines"))
-    # A line has two characters at least, with its end.
-    most = LEAST_CHARS // 2
-    enough = lambda *s: sum(map(F.length, s), F.lit(0)) >= LEAST_CHARS
-
-    # Two lines are mostly enough; more are gone through only where they are not.
-    def onward(line: Column, i: Column) -> Column:
-        more = F.aggregate(F.slice("lines", i + 1, most), F.lit(""), lambda c, s: F.when(enough(c), c).otherwise(F.concat(c, s)))
-        following = F.get("lines", i + 1)
-        return F.when(enough(line), line).when(enough(line, following), F.concat(line, following)).otherwise(more)
-
-    def back(line: Column, i: Column) -> Column:
-        before = F.reverse(F.slice("lines", F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, F.lit(most))))
-        more = F.aggregate(before, F.lit(""), lambda c, s: F.when(enough(c), c).otherwise(F.concat(s, c)))
-        previous = F.get("lines", i - 1)
-        return F.when(enough(line), None).when(enough(line, previous), F.when(enough(previous), F.concat(previous, line))).otherwise(more)
-
-    both = F.concat(F.transform("lines", onward), F.transform("lines", back))
-    found = lines.select("doc_id", F.size("lines").alias("n_lines"), F.posexplode(both).alias("at", "chunk")).where(enough("chunk"))
-    more = F.length("chunk") - F.length(F.replace("chunk", F.lit("\n"))) - 1
-    # A chunk that is long enough without its last line is not the shortest from its first line on, so it is new.
-    new = F.length("chunk") - F.length(F.substring_index("chunk", "\n", -2)) >= LEAST_CHARS
-    place = F.when(F.col("at") < F.col("n_lines"), F.col("at")).otherwise(F.col("at") - F.col("n_lines") - more)
-    found = found.where((F.col("at") < F.col("n_lines")) | new)
-    return found.select("doc_id", place.alias("place"), (place + more).alias("last"), "chunk")
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, places``: the lines of each document that repeat an earlier passage, from 0."""
-    chunks = _chunks(docs).withColumn("key", F.xxhash64("chunk"))
-    keys = chunks.select("key")
-    shared = stored(keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"), "shared_chunks")
-    found = stored(possible_hits(chunks, bloom_filter(shared)), "repeated_chunks")
-    # Grouping by text compares every byte; after that only places have to meet.
-    texts = found.groupBy("key", "chunk").agg(F.min(F.struct("doc_id", "place", "last")).alias("first"))
-    first = texts.groupBy("key").agg(F.min("first").alias("first"), F.count("*").alias("texts")).where("texts = 1")
+    return F.regexp_extract_all("text", F.lit(LINE), F.lit(0))
+
+
+def _hash(line: Column) -> Column:
+    return F.xxhash64(F.trim(line, F.lit(SPACE)))
+
+
+def _chunks(hashes: DataFrame) -> DataFrame:
+    """``doc_id, last, size, key, before_1, ...``: the chunk that ends with each line, lines counted from 0.
+
+    ``hashes`` has the line hashes of each document. ``before_n`` is a short hash of the n-th line before a chunk.
+    """
+    # Shifted copies of the array put a line's predecessors beside it without a sort.
+    nothing = F.lit(None).cast("bigint")
+    near = [F.concat(F.array(*[nothing] * k), "hashes").alias(f"h{k}") for k in range(MOST_LINES + BEFORE)]
+    place = F.sequence(F.lit(0), F.size("hashes") - 1).alias("last")
+    # An inner inline would first work out the array once more, to see if it is empty.
+    rows = hashes.select("doc_id", F.inline_outer(F.arrays_zip(place, *near))).where("last is not null and h0 is not null")
+
+    def bit(k: int) -> Column:
+        rolling = F.col(f"h{k}").bitwiseXOR(F.shiftright(F.coalesce(f"h{k + 1}", F.lit(0)), 1))
+        return rolling.bitwiseAND(F.lit(1))
+
+    size = F.lit(MOST_LINES)
+    for k in reversed(range(1, MOST_LINES)):
+        size = F.when(bit(k) == bit(0), k).otherwise(size)
+    rows = rows.withColumn("size", F.least(size, F.col("last") + 1))
+    key = F.xxhash64("h0", *[F.when(F.col("size") > k, F.col(f"h{k}")) for k in range(1, MOST_LINES)])
+    before = [F.shiftright(F.get(F.array(*[f"h{k + n}" for k in range(MOST_LINES)]), F.col("size") - 1), 32) for n in range(1, BEFORE + 1)]
+    return rows.select("doc_id", "last", "size", key.alias("key"), *[b.cast("int").alias(f"before_{n}") for n, b in enumerate(before, 1)])
+
+
+def _ambiguous_lines(docs: DataFrame, hashes: DataFrame) -> DataFrame:
+    """``doc_id, doubtful``: the lines whose hash stands for different texts, by comparing all texts."""
+    texts = docs.select(F.explode_outer(_lines()).alias("line")).select(F.trim("line", F.lit(SPACE)).alias("line")).distinct()
+    shared = texts.groupBy(F.xxhash64("line").alias("hash")).agg(F.count("*").alias("texts")).where("texts > 1").select("hash")
+    # Two of a billion lines share a hash by chance once in forty tables, so few rows are left here.
+    rows = hashes.select("doc_id", F.posexplode_outer("hashes").alias("place", "hash")).join(stored(shared, "shared_hashes"), "hash")
+    return rows.groupBy("doc_id").agg(F.collect_set("place").alias("doubtful"))
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, places``: the lines of each document that are in a repeated chunk, from 0 in order."""
+    hashes = docs.select("doc_id", F.transform(_lines(), _hash).alias("hashes"))
+    hashes = stored(hashes, "line_hashes")
+    chunks = stored(_chunks(hashes), "chunks")
+    shared = chunks.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
+    found = stored(possible_hits(chunks, shared), "repeated_chunks")
+    origin = F.min(F.struct("doc_id", "last", *[f"before_{n}" for n in range(1, BEFORE + 1)])).alias("origin")
     # Stored, so that the join reads both sides from a plain shuffle, of which Spark can split a frequent key.
-    later = found.select("doc_id", "place", "last", "key").join(stored(first.select("key", "first"), "first_places"), "key")
+    later = found.join(stored(found.groupBy("key").agg(origin), "first_chunks"), "key")
+    first = F.col("last") - F.col("size") + 1
     # A chunk that overlaps its own first occurrence is still a part of that.
-    later = later.where(~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | (F.col("place") > F.col("first.last")))
-    places = F.array_distinct(F.flatten(F.collect_set(F.sequence("place", "last"))))
-    return later.groupBy("doc_id").agg(places.alias("places"))
+    later = later.where(~F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) | (first > F.col("origin.last")))
+    more = F.lit(0)
+    for n in reversed(range(1, BEFORE + 1)):
+        more = F.when(F.col(f"before_{n}") == F.col(f"origin.before_{n}"), more + 1).otherwise(0)
+    places = F.flatten(F.collect_set(F.sequence(first - more, "last")))
+    repeats = later.groupBy("doc_id").agg(F.array_sort(F.array_distinct(places)).alias("places"))
+    sure = F.array_except("places", F.coalesce("doubtful", F.array().cast("array<int>")))
+    return repeats.join(_ambiguous_lines(docs, hashes), "doc_id", "left").select("doc_id", sure.alias("places"))
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -84,11 +100,24 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     The first occurrence of a passage, by doc_id and place, stays where it is. Texts
     without repeats, empty ones and NULL come back as they are. A text of repeats only becomes
     empty. Rows that repeat a doc_id are treated as one document and lose the same places.
+    A column that is named ``removed`` already is replaced.
     """
-    marked = docs.join(repeated_chunks(docs), "doc_id", "left")
-    kept = F.filter(_lines(F.col("text")), lambda line, i: ~F.array_contains("places", i))
-    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    return marked.select(
-        *[text.alias(c) if c == "text" else c for c in docs.columns],
-        F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).alias("removed"),
+    kept = [c for c in docs.columns if c != "removed"]
+    # The other columns travel in one, so that none of them clashes with those made here.
+    row = docs.select("doc_id", "text", F.struct(*kept).alias("row"))
+    rows = row.join(repeated_lines(docs.select("doc_id", "text")), "doc_id", "left")
+    rows = rows.select("row", "places", F.when(F.col("places").isNotNull(), _lines()).alias("lines"))
+    # Runs of neighbouring places, by the first place and the one after the last.
+    begins = F.filter("places", lambda p, i: (i == 0) | (F.get("places", i - 1) != p - 1))
+    ends = F.filter("places", lambda p, i: F.coalesce(F.get("places", i + 1) != p + 1, F.lit(True)))
+    runs = F.zip_with(begins, ends, lambda a, b: F.struct(a.alias("a"), (b + 1).alias("b")))
+    text = lambda run: F.array_join(F.slice("lines", run["a"] + 1, run["b"] - run["a"]), "")
+    long = F.filter(runs, lambda run: (run["b"] - run["a"] > 1) & (F.length(text(run)) >= LEAST_CHARS))
+    rows = rows.select("row", "lines", long.alias("runs"))
+    # What stays lies between the runs.
+    stays = F.zip_with(
+        F.concat(F.array(F.lit(0)), F.col("runs.b")), F.concat(F.col("runs.a"), F.array(F.size("lines"))), lambda a, b: F.struct(a.alias("a"), b.alias("b"))
     )
+    shorter = F.when(F.size("runs") > 0, F.array_join(F.transform(stays, text), "")).otherwise(F.col("row.text"))
+    removed = F.aggregate("runs", F.lit(0), lambda n, run: n + run["b"] - run["a"])
+    return rows.select(*[shorter.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept], F.coalesce(removed, F.lit(0)).alias("removed"))

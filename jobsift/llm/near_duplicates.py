@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.bloom import bloom_filter, possible_hits
+from jobsift.llm.bloom import possible_hits
 from jobsift.llm.shingles import SPACED, ShingleHasher, shingle_rows
 from jobsift.operators.components import connected_components
 from jobsift.session import ship_by_value, stored
@@ -127,7 +127,7 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join all classes which are alike, directly or by a chain."""
     postings = stored(_postings(classes), "postings")
     # The filter saves a shuffle of all texts; the few sets that it lets through in vain are not used.
-    suspects = bloom_filter(postings.select(F.xxhash64("node").alias("key")).distinct())
+    suspects = postings.select(F.xxhash64("node").alias("key")).distinct()
     texts = possible_hits(docs.withColumn("key", F.xxhash64("doc_id")), suspects).select("doc_id", "text")
     sets = stored(texts.mapInArrow(_sets, "node bigint, shingles array<bigint>"), "sets")
     sizes = F.col("one.n_shingles"), F.col("two.n_shingles")

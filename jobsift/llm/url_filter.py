@@ -9,7 +9,7 @@ The Bloom filter passes the few that may be listed, and an exact join drops fals
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.bloom import bloom_filter, possible_hits
+from jobsift.llm.bloom import possible_hits
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ADDRESS = "(?s)://([^/?#]*)([^?#]*)"
@@ -46,7 +46,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     keys = domains.select("host", "path", "domain", F.explode(fitting).alias("path_length")).select(
         "host", "path", F.expr("concat(domain, substring(path, 1, path_length))").alias("rule")
     )
-    hits = possible_hits(keys.withColumn("key", F.xxhash64("rule")), bloom_filter(listed)).drop("key")
+    hits = possible_hits(keys.withColumn("key", F.xxhash64("rule")), listed).drop("key")
     best = (
         hits.join(listed.select("rule", "verdict"), "rule")
         .groupBy("host", "path")

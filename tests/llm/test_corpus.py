@@ -90,7 +90,8 @@ def test_repeated_passages_go_from_later_documents(spark, docs, nothing, texts):
     assert own[1] in cut[1].text and len(cut[1].text) < len(rows[1][1]) / 2
     left = {r.doc_id: r.text for r in line_chunks.without_repeated_chunks(docs).collect()}
     assert sorted(left) == list(range(len(texts)))
-    assert left[6] == texts[6] and left[13] == ""
+    # A single line that repeats is no passage.
+    assert all(left[i] == t for i, t in enumerate(texts) if "\n" not in (t or ""))
     assert line_chunks.without_repeated_chunks(nothing).count() == 0
 
 
