@@ -4,8 +4,8 @@ A short item and a long document have a tiny similarity even if the item is copi
 So items are partitioned by the size of their shingle set, and for each partition the
 documents are cut into overlapping windows of at most four times an item's size. A
 window that holds three quarters of an item then has a similarity of 0.17 or more, and
-at least one of 48 MinHash coordinates agrees in all but 1 of 10,000 cases. Every
-candidate is confirmed on the full shingle sets of the item and of the document.
+at least one of 48 MinHash coordinates agrees in all but 1 of 10,000 cases. Items of fewer
+than four shingles are found by these shingles themselves. Every candidate is confirmed on the full shingle sets of the item and of the document.
 
 The documents are read once for each block of items and never shuffled.
 """
@@ -25,6 +25,8 @@ ship_by_value(__name__)
 
 COORDINATES = 48
 SMALLEST = 8
+# Items with fewer shingles are too small for windows.
+FEW = 4
 # Characters of items that are sent to the executors at a time.
 BLOCK_CHARS = 4_000_000
 FACTORS, SHIFTS = np.random.default_rng(17).integers(1, 1 << 31, (2, COORDINATES), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -41,6 +43,9 @@ class ItemIndex:
                 if b > a:
                     self.ids.append(items["item_id"][row].as_py())
                     self.sets.append(np.unique(hashes[a:b]))
+        few = [(h, i) for i, s in enumerate(self.sets) if len(s) < FEW for h in s]
+        self.few = np.array([h for h, _ in sorted(few)], np.uint64)
+        self.few_items = [i for _, i in sorted(few)]
         sizes = np.array([max(SMALLEST, len(s)) for s in self.sets])
         level = np.ceil(np.log2(sizes / SMALLEST)).astype(int) if self.sets else np.empty(0, int)
         self.levels = {}
@@ -58,7 +63,8 @@ class ItemIndex:
         top = max(self.levels)
         short = (hashes >> np.uint64(32)).astype(np.uint32)
         short = np.pad(short, (0, -len(short) % (SMALLEST << top)), mode="edge")
-        found = set()
+        left, right = (np.searchsorted(self.few, hashes, side) for side in ("left", "right"))
+        found = {(int(w), int(w) + 1, i) for w in np.flatnonzero(right > left) for i in self.few_items[left[w] : right[w]]}
         for k in range(COORDINATES):
             least = (short * FACTORS[k] + SHIFTS[k]).reshape(-1, SMALLEST).min(axis=1)
             for n in range(top + 1):

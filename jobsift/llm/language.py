@@ -140,10 +140,12 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None, keep: Sequen
             *(docs.schema[name] for name in keep),
         ]
     )
-    shared = docs.sparkSession.sparkContext.broadcast(trees)
+    # Plain values, so that the executors can read them without this package.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(trees))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = ContextTrees.__new__(ContextTrees)
+        vars(known).update(shared.value)
         for batch in batches:
             best, score = np.full(len(batch), -1), np.zeros(len(batch))
             data, offsets = text_bytes(batch.column(1))

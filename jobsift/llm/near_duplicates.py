@@ -6,8 +6,8 @@
    coordinates share a token among the ``PREFIX`` rarest of each (prefix merging), so only
    those are posted; tokens of a single class are skipped.
 3. Under each posted token, classes are first compared with one hub, the class whose values
-   most others share, then with another one. What this joins is one component, and only classes of different
-   components are compared with each other afterwards, so a large group of near copies
+   most others share, then with another one. What this joins gets one label, and only classes
+   with different labels are compared with each other afterwards, so a large group of near copies
    costs a few comparisons per member.
 4. The join itself compares the sets' sizes and counts collisions over ``SKETCHED`` coordinates, of which it has four
    bits each, and pairs with enough of them are confirmed on their full shingle sets.
@@ -123,6 +123,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _labels(links: DataFrame, steps: int = 3) -> DataFrame:
+    """``node, label``: the least node that ``steps`` links lead to, so equal labels mean one component."""
+    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x in "ab" for y in "ab"]
+    near = links.select(F.inline(F.array(*ends))).distinct()
+    labels = near.groupBy("node").agg(F.min("other").alias("label"))
+    for _ in range(steps - 1):
+        known = labels.withColumnRenamed("node", "other")
+        labels = near.join(known, "other").groupBy("node").agg(F.min("label").alias("label"))
+    return labels
+
+
 def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join all classes which are alike, directly or by a chain."""
     postings = stored(_postings(classes), "postings")
@@ -136,26 +147,26 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         & (_collisions("one.", "two.") >= LEAST_SKETCHED)
     )
+    # A pair comes out under the least of the tokens that it shares.
+    once = F.array_min(F.array_intersect("one.tokens", "two.tokens")) == F.col("token")
     labelled = postings.withColumn("label", F.col("node"))
     links = None
     for turn in range(HUB_TURNS + 1):
-        first = F.xxhash64("node") if turn else -F.col("shared")
+        first = F.xxhash64("node", F.lit(turn)) if turn else -F.col("shared")
         fields = [F.col(c) for c in ("node", "label", "n_shingles", *PACKS)]
         hubs = labelled.groupBy("token").agg(F.min(F.struct(first, *fields)).alias("hub"))
         if turn < HUB_TURNS:
             pairs = labelled.alias("one").join(hubs.select("token", "hub.*").alias("two"), "token").where(alike)
         else:
             apart = labelled.join(hubs.select("token", F.col("hub.label").alias("joined")), "token").where("label != joined")
-            # A pair comes out under the least of the tokens that it shares.
-            once = F.array_min(F.array_intersect("one.tokens", "two.tokens")) == F.col("token")
             pairs = apart.alias("one").join(labelled.alias("two"), "token").where(alike & once)
         ends = F.col("one.node"), F.col("two.node")
         pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
         new = stored(_confirmed(pairs, sets, percent), "links")
         links = new if links is None else links.unionByName(new)
         if turn < HUB_TURNS:
-            joined = stored(connected_components(links), "joined")
-            labelled = postings.join(joined, "node", "left").withColumn("label", F.coalesce("component", "node"))
+            labels = stored(_labels(links), "labels")
+            labelled = postings.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     return links
 
 

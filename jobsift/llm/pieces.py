@@ -26,7 +26,7 @@ ship_by_value(__name__)
 
 SPACE = "▁"
 # Bytes of text whose words are encoded together, and bytes of distinct words in an index.
-WINDOW, INDEXED = 1 << 24, 1 << 19
+WINDOW, INDEXED = 1 << 22, 1 << 18
 # Longer words would keep the others waiting and are relaxed one by one.
 LONG_WORD = 64
 NONE = np.iinfo(np.int32).max
@@ -206,10 +206,11 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     The ids are those of the model's own encoder. A NULL or empty text has none; other
     columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))
+    # Plain values, so that the executors can read them without this package.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(load_vocabulary(model_file)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(Vocabulary(**shared.value))
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), _encode_column(batch.column(1), encoder)], ["doc_id", "token_ids"]

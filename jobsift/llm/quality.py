@@ -22,8 +22,8 @@ from jobsift.session import ship_by_value
 ship_by_value(__name__)
 
 SAMPLE_DOCUMENTS = 2000
-# Bytes of one text that are used for training, at most.
-SAMPLE_BYTES = 1 << 14
+# Pieces of one text that are used for training, at most; those of a longer text are spread over all of it.
+SAMPLE_PIECES = 16
 DICTIONARY_BYTES = 1 << 16
 PIECE = 1 << 10
 LEVEL = 1
@@ -68,8 +68,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_DO
     there is no model.
     """
     labels = labels.where("label in (0, 1)")
+    data, size = F.encode("text", "utf-8"), F.octet_length("text")
+    gap = (size - PIECE) / (SAMPLE_PIECES - 1)
+    spread = F.concat(*[F.substring(data, (gap * i).cast("int") + 1, F.lit(PIECE)) for i in range(SAMPLE_PIECES)])
+    whole = size <= SAMPLE_PIECES * PIECE
     sample = sample_by_label(docs, labels, per_label).select(
-        "label", F.substring(F.encode("text", "utf-8"), 1, SAMPLE_BYTES).alias("text"), F.xxhash64("doc_id").alias("draw")
+        "label", F.when(whole, data).otherwise(spread).alias("text"), F.xxhash64("doc_id").alias("draw")
     )
     rows = sorted(sample.where("length(text) > 0").collect(), key=lambda r: (r["draw"], bytes(r["text"])))
     y = np.array([r["label"] for r in rows])

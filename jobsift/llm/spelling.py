@@ -30,8 +30,8 @@ BLOCK, TOGETHER = 50_000, 4096
 
 def words_of(docs: DataFrame) -> DataFrame:
     """``doc_id, word`` for each run of letters in ``docs`` (doc_id, text), with A-Z in lower case."""
-    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("word"))
-    return runs.select("doc_id", F.translate("word", UPPER, LOWER).alias("word"))
+    runs = docs.select("doc_id", F.explode_outer(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("word"))
+    return runs.where("word is not null").select("doc_id", F.translate("word", UPPER, LOWER).alias("word"))
 
 
 def count_words(words: DataFrame) -> DataFrame:

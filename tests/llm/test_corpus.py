@@ -3,16 +3,22 @@
 All texts here are made up for the tests.
 """
 
+import collections
+import itertools
+import math
 import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
+from tokenizers import Tokenizer
 
-from jobsift.llm import decontamination, fingerprints, language, line_chunks, near_duplicates, pieces, quality, toxicity, url_filter, warc
+from jobsift.llm import decontamination, fingerprints, language, line_chunks, near_duplicates, packing, pieces, quality, ranking, spelling, toxicity, url_filter, warc
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
+BYTE_LEVEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, lang string, score string, node string, label string"
 EDGE_TEXTS = [None, "", " \n\t ", "one", "Two words", "﷐ odd. mark. here.", "x" * 70000]
 
@@ -81,6 +87,14 @@ def test_benchmark_matches_equal_brute_force(spark, docs, nothing, texts):
     assert decontamination.without_benchmark(nothing, table).count() == 0
 
 
+def test_items_of_a_few_words_are_all_found(spark):
+    long = " ".join(words(4000, "long"))
+    items = [(i, " ".join(long.split()[i * 9 : i * 9 + 5 + i % 4])) for i in range(400)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    rows = spark.createDataFrame([(7, long), (8, "other words only here now")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.benchmark_matches(rows, table).collect()) == [(7, i) for i, _ in items]
+
+
 def test_repeated_passages_go_from_later_documents(spark, docs, nothing, texts):
     passage = " ".join(f"This is sentence number {i} of it." for i in range(12))
     own = [f"Only document {i} says {w}." for i, w in enumerate(words(3, 1))]
@@ -202,3 +216,83 @@ def test_threats_count_though_no_labelled_text_has_one(spark, data_root):
     rows = spark.createDataFrame([(0, "I will kill you"), (1, "Kill the process"), (2, "I will call you")], "doc_id long, text string")
     score = {r.doc_id: r.score for r in t.score_toxicity(rows, model).collect()}
     assert score[0] > 0.3 > score[1] > score[2]
+
+
+@pytest.mark.parametrize("size", [16, 1024])
+def test_packed_pieces_hold_all_tokens(spark, docs, nothing, texts, size):
+    more = [*texts, "a  b\n c\u00a0 d\t\t e <|endoftext|> it's 12345", " " * 60000 + "x", "日本語 ünï 🙂"]
+    rows = spark.createDataFrame([(i, t, "s", 1) for i, t in enumerate(more)], "doc_id long, text string, tokens string, length int")
+    tokenizer = Tokenizer.from_file(BYTE_LEVEL)
+    tokenizer.encode_special_tokens = True
+    placed = packing.pack_pieces(packing.token_pieces(rows, BYTE_LEVEL, size), size).collect()
+    found, sequences = collections.defaultdict(list), collections.defaultdict(list)
+    for r in sorted(placed, key=lambda r: (r.doc_id, r.piece)):
+        assert (r.piece, r.start) == (len(found[r.doc_id]) and found[r.doc_id][-1][0] + 1, sum(len(t) for _, t in found[r.doc_id]))
+        found[r.doc_id].append((r.piece, np.frombuffer(r.tokens, "<u4").tolist()))
+        sequences[r.sequence_id].append((r.offset, r.length))
+        assert r.length == len(found[r.doc_id][-1][1])
+    for i, text in enumerate(more):
+        pieces_of = [t for _, t in found[i]]
+        assert sum(pieces_of, []) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_OF_TEXT]
+        assert all(len(t) == size for t in pieces_of[1:])
+    for own in sequences.values():
+        own.sort()
+        assert [a for a, _ in own] == list(itertools.accumulate([n for _, n in own[:-1]], initial=0)) and sum(own[-1]) <= size
+    # A few dozen pieces can't always fill all sequences.
+    assert len(sequences) <= 1.03 * math.ceil(sum(r.length for r in placed) / size) + 1
+    assert packing.pack_pieces(packing.token_pieces(nothing, BYTE_LEVEL, size), size).count() == 0
+
+
+def test_spelling_forms_equal_brute_force(spark, monkeypatch):
+    draw = random.Random(4)
+    made = {"".join(draw.choice("abé") for _ in range(draw.randrange(5, 9))): draw.randrange(3, 200) for _ in range(500)}
+    made |= {"x" * 3000: 9, "x" * 2999: 4, "aaaaa": 7, "aaaab": 7, "zzzzzz": 3}
+    # Small blocks, so that frequent halves are copied.
+    monkeypatch.setattr(spelling, "BLOCK", 40)
+
+    def near(a, b):
+        if abs(len(a) - len(b)) > 1 or a == b:
+            return False
+        a, b = sorted((a, b), key=len)
+        i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+        return a[i + (len(a) == len(b)) :] == b[i + 1 :]
+
+    form, want = {}, []
+    for w, n in made.items():
+        close = [v for v in made if near(w, v)]
+        best = min(close, key=lambda v: (-made[v], v), default=None)
+        form[w] = best if best and made[best] >= 2 * n else None
+        want.append([w, form[w], w, n, len(close), made.get(form[w])])
+    for row in want:
+        while form[row[2]]:
+            row[2] = form[row[2]]
+    table = spark.createDataFrame([(w, n, "x") for w, n in made.items()], "word string, n long, near string")
+    assert sorted(map(list, spelling.spelling_forms(table).collect())) == sorted(want)
+    assert spelling.spelling_forms(table.limit(0)).count() == 0
+
+
+def test_counted_words(spark, docs):
+    rows = spark.createDataFrame([(1, "Straße ÀÉÎÔÛ àéîôû? Words words"), (1, "WORDS-words"), (2, None), (3, "ÀÉÎÔÛ, 1ÀÉÎÔÛ2")], "doc_id long, text string")
+    assert {(r.word, r.n) for r in spelling.count_words(spelling.words_of(rows)).collect()} == {("ÀÉÎÔÛ", 3), ("words", 4)}
+    assert spelling.words_of(docs.limit(0)).count() == 0
+
+
+def test_ranked_documents_equal_brute_force(spark, docs, nothing, texts):
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    items = [(1, " ".join(words(60, 3)[5:30])), (2, "two WORDS odd w1"), (3, None), (None, "w1"), (4, "missing"), (5, ""), (2, "w2 w2 w3")]
+    counts = [collections.Counter(split(t)) for t in texts]
+    documents, total = sum(map(bool, counts)), sum(sum(c.values()) for c in counts)
+    having = collections.Counter(t for c in counts for t in c)
+    want = []
+    for item in (1, 2, 4, 5):
+        scores = []
+        for i, c in enumerate(counts):
+            m = 50 + 50 * sum(c.values()) * documents // total
+            terms = {t for k, text in items if k == item for t in split(text) if t in c}
+            weight = lambda t: math.floor(1000 * math.log((2 * documents + 2) / (2 * having[t] + 1)))
+            scores.append((-sum(weight(t) * (10**9 * c[t] // (1000 * c[t] + 20 * m)) for t in terms), i))
+        want += [(item, rank, i, -s) for rank, (s, i) in enumerate(sorted(s for s in scores if s[0])[:20], 1)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    for rows in (docs, docs.repartition(5)):
+        assert sorted(map(tuple, ranking.rank_documents(rows, table, top=20).collect())) == want
+    assert ranking.rank_documents(nothing, table).count() == ranking.rank_documents(docs, table.limit(0)).count() == 0
