@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobsift.functions import patterns as P
-from jobsift.functions.text import col, first_group, flatten, strip, two_digit_year
+from jobsift.functions.text import col, first_filled, first_group, flatten, strip, two_digit_year
 
 
 def file_name(raw) -> Column:
@@ -27,19 +27,19 @@ def position(flat) -> Column:
 
 
 def class_code(flat) -> Column:
-    return first_group(flat, P.CLASS_CODE)
+    return first_filled(flat, P.CLASS_CODE)
 
 
 def start_date(flat) -> Column:
     """MM-DD-YY after 'Open Date:'; only the first match counts, invalid dates give NULL."""
-    m = first_group(flat, P.START_DATE)
+    m = first_filled(flat, P.START_DATE)
     full = F.concat(F.substring(m, 1, 6), two_digit_year(F.substring(m, 7, 2)))
     return F.try_to_date(full, "MM-dd-yyyy")
 
 
 def end_date(flat) -> Column:
     """First upper-case 'MONTH D, YYYY' anywhere in the text."""
-    m = first_group(flat, P.END_DATE, 0)
+    m = first_filled(flat, P.END_DATE, 0)
     return F.try_to_date(F.regexp_replace(m, F.lit(r"(?U)\s"), F.lit(" ")), "MMMM d, yyyy")
 
 
@@ -83,11 +83,11 @@ def selection(flat) -> Column:
 
 
 def experience_length(flat) -> Column:
-    return first_group(flat, P.EXPERIENCE)
+    return first_filled(flat, P.EXPERIENCE)
 
 
 def education_length(flat) -> Column:
-    return first_group(flat, P.EDUCATION)
+    return first_filled(flat, P.EDUCATION)
 
 
 def application_location(flat) -> Column:

@@ -21,7 +21,8 @@ AMOUNT = r"\$(\d{1,3}(?:,\d{3})+)"
 
 CLASS_CODE = r"(?U)Class Code:\s+(\d+)"
 START_DATE = r"(?U)Open [Dd]ate:\s+(\d{2}-\d{2}-\d{2})"
-END_DATE = r"(?U)(?:" + MONTHS_UPPER + r")\s\d{1,2},\s\d{4}"
+# A look-ahead for the first letter spares the alternatives at most places.
+END_DATE = r"(?U)(?=[ADFJMNOS])(?:" + MONTHS_UPPER + r")\s\d{1,2},\s\d{4}"
 # First amount, the first "to" after it, then the last amount in the text. The atomic
 # group keeps the lazy part from re-scanning; it cannot change which text matches.
 SALARY = r"(?sU)" + AMOUNT + r"(?>.+?to).+" + AMOUNT
@@ -29,8 +30,8 @@ REQUIREMENTS = r"(?sU)REQUIREMENTS?/\s?MINIMUM QUALIFICATIONS?(.*)PROCESS NOTE"
 NOTES = r"(?isU)notes?:(.*?)duties"
 DUTIES = r"(?sU)DUTIES:(.*?)REQ[A-Z]"
 SELECTION = r"(?U)([A-Z][a-z]+)\s\.\s"
-EXPERIENCE = r"(?U)" + NUMBER_WORDS + r"\syears?\sof\sfull[-\s]time"
-EDUCATION = r"(?U)" + NUMBER_WORDS + r"[-\s]years?\s(?:college|university)"
+EXPERIENCE = r"(?U)(?=[EFNOSTfot])" + NUMBER_WORDS + r"\syears?\sof\sfull[-\s]time"
+EDUCATION = r"(?U)(?=[EFNOSTfot])" + NUMBER_WORDS + r"[-\s]years?\s(?:college|university)"
 ONLINE = r"(?iU)applications? will only be accepted on-?line"
 
 # Leading white space, or trailing white space not preceded by white space. The guard

@@ -25,6 +25,11 @@ def first_group(text, pattern: str, group: int = 1) -> Column:
     return F.get(F.regexp_extract_all(col(text), F.lit(pattern), F.lit(group)), 0)
 
 
+def first_filled(text, pattern: str, group: int = 1) -> Column:
+    """``first_group`` for groups that are never empty; it stops at the first match."""
+    return F.nullif(F.regexp_extract(col(text), pattern, group), F.lit(""))
+
+
 def squeeze_white(text) -> Column:
     """Collapse every run of Unicode white space to one space."""
     return F.regexp_replace(col(text), F.lit(P.WHITE_RUN), F.lit(" "))
