@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.shingles import ALPHANUMERIC, ShingleHasher, shingle_rows
+from jobsift.llm.shingles import ALPHANUMERIC, ShingleHasher, shingle_rows, tidy
 from jobsift.session import ship_by_value
 
 ship_by_value(__name__)
@@ -88,6 +88,7 @@ def _least(shingles: np.ndarray) -> np.ndarray:
 
 
 def _searcher(index: ItemIndex, percent: int):
+    @tidy
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(ALPHANUMERIC)
         for batch in batches:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from jobsift.llm.shingles import row_windows, text_bytes
+from jobsift.llm.shingles import row_windows, text_bytes, tidy
 from jobsift.llm.training import sample_by_label
 from jobsift.session import ship_by_value
 
@@ -33,6 +33,7 @@ def _prepared(text: str = "text"):
     return F.when(F.col(text).rlike(r"\p{L}"), F.concat(F.lit(START), F.lower(text)))
 
 
+@tidy
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
@@ -143,6 +144,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None, keep: Sequen
     # Plain values, so that the executors can read them without this package.
     shared = docs.sparkSession.sparkContext.broadcast(vars(trees))
 
+    @tidy
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = ContextTrees.__new__(ContextTrees)
         vars(known).update(shared.value)

@@ -104,20 +104,20 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     kept = [c for c in docs.columns if c != "removed"]
     # The other columns travel in one, so that none of them clashes with those made here.
-    row = docs.select("doc_id", "text", F.struct(*kept).alias("row"))
-    rows = row.join(repeated_lines(docs.select("doc_id", "text")), "doc_id", "left")
-    rows = rows.select("row", "places", F.when(F.col("places").isNotNull(), _lines()).alias("lines"))
+    others = F.struct("doc_id", *[c for c in kept if c not in ("doc_id", "text")]).alias("row")
+    rows = docs.select("doc_id", "text", others).join(repeated_lines(docs.select("doc_id", "text")), "doc_id", "left")
+    rows = rows.select("row", "text", "places", F.when(F.col("places").isNotNull(), _lines()).alias("lines"))
     # Runs of neighbouring places, by the first place and the one after the last.
     begins = F.filter("places", lambda p, i: (i == 0) | (F.get("places", i - 1) != p - 1))
     ends = F.filter("places", lambda p, i: F.coalesce(F.get("places", i + 1) != p + 1, F.lit(True)))
     runs = F.zip_with(begins, ends, lambda a, b: F.struct(a.alias("a"), (b + 1).alias("b")))
     text = lambda run: F.array_join(F.slice("lines", run["a"] + 1, run["b"] - run["a"]), "")
     long = F.filter(runs, lambda run: (run["b"] - run["a"] > 1) & (F.length(text(run)) >= LEAST_CHARS))
-    rows = rows.select("row", "lines", long.alias("runs"))
+    rows = rows.select("row", "text", "lines", long.alias("runs"))
     # What stays lies between the runs.
     stays = F.zip_with(
         F.concat(F.array(F.lit(0)), F.col("runs.b")), F.concat(F.col("runs.a"), F.array(F.size("lines"))), lambda a, b: F.struct(a.alias("a"), b.alias("b"))
     )
-    shorter = F.when(F.size("runs") > 0, F.array_join(F.transform(stays, text), "")).otherwise(F.col("row.text"))
+    shorter = F.when(F.size("runs") > 0, F.array_join(F.transform(stays, text), "")).otherwise(F.col("text"))
     removed = F.aggregate("runs", F.lit(0), lambda n, run: n + run["b"] - run["a"])
     return rows.select(*[shorter.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept], F.coalesce(removed, F.lit(0)).alias("removed"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.llm.bloom import possible_hits
-from jobsift.llm.shingles import SPACED, ShingleHasher, shingle_rows
+from jobsift.llm.shingles import SPACED, ShingleHasher, shingle_rows, tidy
 from jobsift.operators.components import connected_components
 from jobsift.session import ship_by_value, stored
 
@@ -41,6 +41,7 @@ PACKS = [f"pack_{i}" for i in range(SKETCHED // 16)]
 FACTORS, SHIFTS = np.random.default_rng(3).integers(1, 1 << 31, (2, SKETCHED), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
+@tidy
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = ShingleHasher(SPACED)
     for batch in batches:
@@ -72,6 +73,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@tidy
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = ShingleHasher(SPACED)
     for batch in batches:

@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.shingles import row_windows, text_bytes
+from jobsift.llm.shingles import row_windows, text_bytes, tidy
 from jobsift.session import ship_by_value
 
 ship_by_value(__name__)
@@ -209,6 +209,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     # Plain values, so that the executors can read them without this package.
     shared = docs.sparkSession.sparkContext.broadcast(vars(load_vocabulary(model_file)))
 
+    @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(**shared.value))
         for batch in batches:
@@ -229,6 +230,7 @@ def decode_tokens(tokens: DataFrame, model_file: str) -> DataFrame:
     """
     surface = load_vocabulary(model_file).surface
 
+    @tidy
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Ids outside the vocabulary take the empty entry at the end.
         known = pa.array([*surface, b""], pa.large_binary())

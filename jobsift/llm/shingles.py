@@ -4,7 +4,9 @@ A text's shingle set holds the distinct hashes of its runs of five words. A text
 to four words has a single shingle, its whole word sequence; a text without words has none.
 """
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,24 @@ INVERSE = pow(BASE, -1, 1 << 64)
 WEIGHTS = np.random.default_rng(11).integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def tidy(task: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``task`` that gives freed memory back at its end; Spark keeps Python workers for later stages."""
+
+    @wraps(task)
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        # Only the GNU library has this call.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run
+
+
 def byte_values(separators: bytes, seed: int = 5) -> np.ndarray:
     """A random value for each byte, 0 for separators, the same for A-Z as for a-z."""
     values = np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
