@@ -170,9 +170,8 @@ def quarantine_record_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_job_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit a job-type model on the current record files and label every bulletin row."""
-    recs = records.parse_record_bodies(current_files(_records(spark, tables_dir), "body"))
-    model = classify.fit_job_type(recs)
+    """Fit a job-type model on the table ``job_records`` and label every bulletin row."""
+    model = classify.fit_job_type(read_table(spark, tables_dir, "job_records"))
     bulletins = _bulletins(spark, tables_dir)
     postings = extract.structure_bulletins(bulletins, keep=("path", "modified_at"))
     return classify.predict_job_type(model, postings)
