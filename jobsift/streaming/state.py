@@ -41,7 +41,7 @@ def _first_row_factory(order: Sequence[str]):
     return first_row
 
 
-def keep_first(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def keep_first(stream: DataFrame, key: str | list[str], order: Sequence[str]) -> DataFrame:
     """First row per ``key`` across the whole stream, least ``order`` first within a batch."""
     return stream.groupBy(key).applyInPandasWithState(
         _first_row_factory(order),
