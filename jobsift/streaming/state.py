@@ -1,9 +1,8 @@
 """Keyed first-arrival selection for landing streams.
 
-A landing stream carries every landing of every path. Ingestion counts a path once, at
-its earliest landing, and a content once, at its earliest file. Both are "keep the first
-row per key" with the key remembered in checkpointed state: within a micro-batch the
-least (time, tie-break) row wins, and a key seen in an earlier batch emits nothing.
+A landing stream carries every landing of every path. Where later steps need each path as soon
+as it lands, its first row is kept and the key remembered in checkpointed state: within a
+micro-batch the least row wins, and a key seen in an earlier batch emits nothing.
 The per-key step is a tiny pandas function over narrow rows; the document text never
 enters Python.
 """

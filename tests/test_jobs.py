@@ -152,6 +152,8 @@ def test_approximate_aggregates_within_bounds(spark, data_root):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_stream_monitors_equal_batch(spark, data_root, scale):
+    import rules_python
+
     tables_dir = f"{data_root}/{scale}"
     rows = first_landed(spark.read.parquet(f"{tables_dir}/bulletin_files.parquet").collect())
     dates = {(r.path, r.modified_at): r.start_date for r in extraction.extract_start_date(spark, tables_dir).collect()}
@@ -169,8 +171,13 @@ def test_stream_monitors_equal_batch(spark, data_root, scale):
     got = streams.stream_dedupe_content(spark, tables_dir).collect()
     assert_same([tuple(r) for r in got], list(kept.values()))
 
-    yields = streams.stream_extraction_yield_by_day(spark, tables_dir)
-    assert yields.agg(F.sum("files")).first()[0] == len(rows)
+    days = {}
+    for r in rows:
+        found = rules_python.fields(r.value)
+        known = [found[c] is not None for c in ("classcode", "start_date", "salary_start")]
+        days.setdefault(r.modified_at.date(), []).append((True, *known))
+    got = streams.stream_extraction_yield_by_day(spark, tables_dir).collect()
+    assert_same([tuple(r) for r in got], [(day, *map(sum, zip(*flags))) for day, flags in days.items()])
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
@@ -356,6 +363,26 @@ def test_streams_read_tables_of_part_files(spark, data_root, tmp_path, job):
     assert_same(job(spark, str(tmp_path)).collect(), job(spark, source).collect())
 
 
+@pytest.mark.parametrize(
+    "job", [streams.stream_late_bulletins, streams.stream_extraction_yield_by_day, streams.stream_dedupe_content]
+)
+def test_earlier_landings_in_later_batches_count(spark, tmp_path, job):
+    old, new = datetime.datetime(2016, 1, 9), datetime.datetime(2016, 5, 9)
+    text = "CLERK\nClass Code: 1\nOpen Date: 01-08-16\n"
+    # Made up for the test: each batch brings landings from before those of the last one.
+    batches = [[("a", new, text), ("b", new, ""), ("c", new, "x")], [("a", old, "x"), ("d", old, text), ("c", old, "")], [("b", old, text)]]
+    for rows in batches:
+        df = spark.createDataFrame(rows, "path string, modified_at timestamp, value string").coalesce(1)
+        df.write.mode("append").parquet(f"{tmp_path}/bulletin_files.parquet")
+    got = [tuple(r) for r in job(spark, str(tmp_path), 1).collect()]
+    expected = {
+        streams.stream_late_bulletins: [],
+        streams.stream_extraction_yield_by_day: [(old.date(), 3, 2, 2, 0)],
+        streams.stream_dedupe_content: [("a", old), ("b", old)],
+    }
+    assert_same(got, expected[job])
+
+
 def test_union_and_flattened_texts(spark, data_root):
     import rules_python
 
