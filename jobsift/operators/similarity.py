@@ -12,6 +12,8 @@ Plan:
 With 20 bands of 5 rows a pair at J = 0.8 is a candidate with probability 0.9996.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -87,9 +89,21 @@ def near_duplicate_pairs(
     rows: int = ROWS,
 ) -> DataFrame:
     """Pairs (path_a < path_b) whose shingle-set Jaccard similarity is at least ``threshold``."""
-    ensure_checkpoint_dir(files.sparkSession)
     worded = files.select("path", word_hashes(text_col).alias("wh"))
-    shingled = worded.select("path", shingle_hashes("wh").alias("sh"))
+    return similar_sets(worded.select("path", shingle_hashes("wh").alias("sh")), threshold, bands, rows)
+
+
+def section_shingles(records: DataFrame, sections: Sequence[str]) -> DataFrame:
+    """``path, sh``: shingle hashes of all ``sections`` of all records of a file; none crosses sections."""
+    texts = records.select("path", F.explode(F.array(*sections)).alias("text"))
+    worded = texts.select("path", word_hashes("text").alias("wh"))
+    shingled = worded.select("path", shingle_hashes("wh").alias("sh")).groupBy("path").agg(F.collect_set("sh").alias("sh"))
+    return shingled.select("path", F.array_sort(F.array_distinct(F.flatten("sh"))).alias("sh"))
+
+
+def similar_sets(shingled: DataFrame, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """Pairs of ``path`` whose sets ``sh`` (sorted hashes) have at least ``threshold`` similarity."""
+    ensure_checkpoint_dir(shingled.sparkSession)
     # Three branches below reuse the shingle sets: compute them once and cut the lineage.
     # Texts under 5 words are dropped only after this point: a filter on ``sh`` placed
     # earlier would be pushed into the projection and repeat the word hashing per shingle.

@@ -74,6 +74,13 @@ def near_duplicate_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.near_duplicate_pairs(files, threshold=0.8)
 
 
+def near_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record files under different paths whose requirements, notes and duties are nearly the same."""
+    landings = _records(spark, tables_dir).unionByName(read_table(spark, tables_dir, "record_reposts"))
+    parsed = records.parse_record_bodies(current_files(landings, "body"))
+    return similarity.similar_sets(similarity.section_shingles(parsed, ["req", "notes", "duties"]), threshold=0.8)
+
+
 def landing_bursts_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bursts of first landings per class code, split by quiet gaps of more than 7 days."""
     # Extract on every landing first, so the per-path selection shuffles narrow rows.

@@ -1,11 +1,16 @@
 """JSON record parsing matches Spark's multi-line file reader; validation classifies shapes."""
 
+import itertools
 import json
 
+import pytest
+import regex
 from pyspark.sql import functions as F
 
 from compare import assert_same
 from jobsift.operators import records
+from jobsift.operators.files import current_files
+from jobsift.plans import landing
 from jobsift.schema import RECORD_KEYS, RECORD_SCHEMA
 
 # Invented record bodies covering every shape the record feed can land.
@@ -58,3 +63,22 @@ def test_validation_on_tables(spark, data_root):
     assert out.count() == df.count()
     statuses = {r.status for r in out.select("status").distinct().collect()}
     assert statuses <= {"empty", "object", "array", "several", "invalid"}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_near_duplicate_records_against_all_pairs(spark, data_root, scale):
+    tables_dir = f"{data_root}/{scale}"
+    landed = [spark.read.parquet(f"{tables_dir}/{t}.parquet") for t in ("record_files", "record_reposts")]
+    sets = {}
+    for r in records.parse_record_bodies(current_files(landed[0].unionByName(landed[1]), "body")).collect():
+        for text in (r.req, r.notes, r.duties):
+            words = [w.lower() for w in regex.findall(r"[\p{L}\p{Nd}]+", text or "")]
+            sets.setdefault(r.path, set()).update(zip(*[words[i:] for i in range(5)]))
+    expected = []
+    for a, b in itertools.combinations(sorted(p for p in sets if sets[p]), 2):
+        shared = len(sets[a] & sets[b])
+        likeness = shared / (len(sets[a]) + len(sets[b]) - shared)
+        if likeness >= 0.8:
+            expected.append((a, b, likeness))
+    assert expected
+    assert_same(landing.near_duplicate_records(spark, tables_dir).collect(), expected)
