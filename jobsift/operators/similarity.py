@@ -124,10 +124,12 @@ def similar_sets(shingled: DataFrame, threshold: float = 0.8, bands: int = BANDS
     )
     left = band_keys.select(F.col("set_id").alias("sa"), "band", "bkey")
     right = band_keys.select(F.col("set_id").alias("sb"), "band", "bkey")
+    # Spark takes exploded rows and arrays for smaller than they are, and would send band keys and sets to
+    # all executors by way of its driver. Merge joins keep them on the executors.
     candidates = (
-        left.join(right, ["band", "bkey"]).where(F.col("sa") < F.col("sb")).select("sa", "sb").distinct()
+        left.join(right.hint("merge"), ["band", "bkey"]).where(F.col("sa") < F.col("sb")).select("sa", "sb").distinct()
     )
-    sets = reps.select("set_id", "sh")
+    sets = reps.select("set_id", "sh").hint("merge")
     scored = (
         candidates.join(sets.withColumnRenamed("set_id", "sa").withColumnRenamed("sh", "sha"), "sa")
         .join(sets.withColumnRenamed("set_id", "sb").withColumnRenamed("sh", "shb"), "sb")

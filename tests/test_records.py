@@ -2,13 +2,14 @@
 
 import itertools
 import json
+import re
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from jobsift.operators import records
+from jobsift.operators import records, similarity
 from jobsift.operators.files import current_files
 from jobsift.plans import landing
 from jobsift.schema import RECORD_KEYS, RECORD_SCHEMA
@@ -82,3 +83,12 @@ def test_near_duplicate_records_against_all_pairs(spark, data_root, scale):
             expected.append((a, b, likeness))
     assert expected
     assert_same(landing.near_duplicate_records(spark, tables_dir).collect(), expected)
+
+
+def test_similar_sets_keep_bands_and_sets_off_the_driver(spark):
+    rows = spark.createDataFrame([("a", [1, 2, 3, 4, 5]), ("b", [1, 2, 3, 4, 5, 6]), ("c", [7, 8])], "path string, sh array<long>")
+    pairs = similarity.similar_sets(rows)
+    assert [(r.path_a, r.path_b) for r in pairs.collect()] == [("a", "b")]
+    plan = pairs._jdf.queryExecution().explainString(pairs._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+    joins = re.findall(r"(\w+Join) \[(?:band|sa|sb)#\d+L?, ?(?:bkey)", plan)
+    assert joins and set(joins) == {"SortMergeJoin"}
