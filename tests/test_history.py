@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 import rules_python
 from compare import assert_same
 from jobsift.operators import archive as archive_ops
-from jobsift.operators import drift, extract, openings, related, versions
+from jobsift.operators import drift, extract, openings, related, versions, word_index
 from jobsift.plans import archive, landing
 from jobsift.schema import POSTING_COLUMNS, POSTING_SCHEMA
+from jobsift.sinks.parquet import read_current
 
 NOON = datetime.datetime(2016, 3, 1, 12, tzinfo=datetime.timezone.utc)
 LANDING = "path string, modified_at timestamp, {} string"
@@ -270,3 +271,12 @@ def test_searches_against_python(spark, data_root):
     assert got.keys() == want.keys()
     for key, (path, score) in got.items():
         assert path == want[key][0] and score == pytest.approx(want[key][1], abs=2e-6)
+
+
+def test_word_index_stores_no_path_per_word(spark, tmp_path):
+    files = spark.createDataFrame([("/long/path/a", "night shift"), ("/long/path/b", "")], "path string, value string")
+    word_index.write_index(files, str(tmp_path))
+    assert set(read_current(spark, f"{tmp_path}/places").columns) == {"file", "place", "word", "part"}
+    assert {(r.path, r.words) for r in read_current(spark, f"{tmp_path}/files").collect()} == {("/long/path/a", 2), ("/long/path/b", 0)}
+    found = word_index.phrase_counts(spark, str(tmp_path), ["Night shift"]).collect()
+    assert [(r.phrase, r.path, r.words, r.times) for r in found] == [(0, "/long/path/a", 2, 1)]
