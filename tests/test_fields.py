@@ -152,3 +152,13 @@ def test_duties_by_lines(spark):
 def test_selection_array(spark):
     value = one(spark, "Essay . . . Advisory Interview . . . 100%", fields.selection_words)
     assert value == ["Essay", "Interview"]
+
+
+def test_title_keeps_white_space_only_before_more_text(spark):
+    titles = {
+        "CLERK  \nx": "CLERK  ", "CLERK  \n \n\t": "CLERK", "\n \r\n CLERK\r\n\nx": "CLERK\r", " CLERK  ": "CLERK",
+        "CLERK": "CLERK", "CLERK\r  ": "CLERK", "A\rB\n": "A\rB", " \n ": "", "": "", None: None,
+    }
+    texts = spark.createDataFrame([(text,) for text in titles], "value string")
+    got = {r.value: r.title for r in texts.select("value", fields.file_name("value").alias("title")).collect()}
+    assert got == {text: title and title.replace("\r", " ") for text, title in titles.items()}
