@@ -76,7 +76,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, places``: the lines of each document that are in a repeated chunk, from 0 in order."""
     hashes = docs.select("doc_id", F.transform(_lines(), _hash).alias("hashes"))
     hashes = stored(hashes, "line_hashes")
-    chunks = stored(_chunks(hashes), "chunks")
+    # Made twice from the hashes, because a table of all chunks takes more than twice their space.
+    chunks = _chunks(hashes)
     shared = chunks.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
     found = stored(possible_hits(chunks, shared), "repeated_chunks")
     origin = F.min(F.struct("doc_id", "last", *[f"before_{n}" for n in range(1, BEFORE + 1)])).alias("origin")

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(checkpoints))
+        .config("spark.local.dir", str(tmp_path_factory.mktemp("shuffles")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

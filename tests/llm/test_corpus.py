@@ -7,8 +7,10 @@ import collections
 import itertools
 import math
 import os
+import pathlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -128,6 +130,23 @@ def test_repeated_blocks_of_short_lines_go_whole(spark):
     assert without_repeats(spark, [one, two, "w1\n" * 15]) == [one, "Another page.\nAnother end.", "w1\n" * 15]
 
 
+def test_finding_repeats_leaves_no_copy_of_the_texts_in_shuffles(spark):
+    draw = random.Random(4)
+    texts = ["\n".join(f"{draw.getrandbits(400):x}" for _ in range(20)) for _ in range(200)]
+    rows = spark.createDataFrame(list(enumerate(texts + texts[:20])), "doc_id long, text string")
+    folder = pathlib.Path(spark.sparkContext.getConf().get("spark.local.dir"))
+
+    def shuffled(work):
+        """Bytes of the shuffle files that ``work`` leaves; Spark removes files in the background."""
+        before = set(folder.rglob("shuffle_*"))
+        work()
+        time.sleep(2)
+        return sum(f.stat().st_size for f in set(folder.rglob("shuffle_*")) - before)
+
+    assert shuffled(lambda: rows.repartition(4).write.format("noop").mode("append").save()) > 200_000
+    assert shuffled(lambda: line_chunks.repeated_lines(rows)) < 50_000
+
+
 def test_tokens_equal_the_models_own_and_decode(docs, nothing, texts):
     model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     rows = {r.doc_id: r for r in pieces.decode_tokens(pieces.encode_texts(docs, MODEL), MODEL).collect()}
