stream_feed_matches: choose first landings many at a time

Symptom: Most of the CPU time went to Python, which was called once for each landed path to keep its first landing.
Evidence: On 46,058 landings (0.06 GB) the step with one pandas call per path took 83 of 95 task seconds; the query took 1,549 CPU seconds a GB, 1,425 of them in Python.
Fix: keep_first chooses the least row of each key for a whole partition at once with Arrow, and Spark's own deduplication remembers the keys. Checkpoints of start_openings begun before this change can't be continued.
Effect: at 1 GB of input CPU 2162 -> 608 s, shuffle 0.05 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 9860 -> 1057 s, shuffle 0.30 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.71 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 2145 -> 593 s, shuffle 0.05 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -3,49 +3,43 @@
 A landing stream carries every landing of every path. Where later steps need each path as soon
 as it lands, its first row is kept and the key remembered in checkpointed state: within a
 micro-batch the least row wins, and a key seen in an earlier batch emits nothing.
-The per-key step is a tiny pandas function over narrow rows; the document text never
-enters Python.
+Spark remembers the keys itself but can't sort the rows of a stream, so the least rows of a
+micro-batch are chosen in Python, many keys at once. The rows should be narrow, without
+document texts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jobsift.session import ship_by_value
 
 ship_by_value(__name__)
 
-_SEEN = "seen boolean"
 
+def _least_rows(key: list[str], order: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task that leaves one row of each key in its partition: the least by ``order``, NULL last."""
 
-def _first_row_factory(order: Sequence[str]):
-    order = list(order)
+    def least(rows: pa.Table) -> pa.Table:
+        sorted_rows = pc.sort_indices(rows, [(name, "ascending") for name in order])
+        keys = rows.select(key).take(sorted_rows).append_column("__row", sorted_rows)
+        # Only a single thread keeps the order that "first" goes by.
+        firsts = keys.group_by(key, use_threads=False).aggregate([("__row", "first")])
+        return rows.take(firsts["__row_first"])
 
-    def first_row(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        best = rows.sort_values(order, kind="mergesort").head(1)
-        state.update((True,))
-        yield best
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Repeats leave each batch at once, so a key with many rows doesn't fill the memory.
+        found = [least(pa.Table.from_batches([batch])) for batch in batches]
+        if found:
+            yield from least(pa.concat_tables(found)).to_batches()
 
-    return first_row
+    return run
 
 
 def keep_first(stream: DataFrame, key: str | list[str], order: Sequence[str]) -> DataFrame:
     """First row per ``key`` across the whole stream, least ``order`` first within a batch."""
-    return stream.groupBy(key).applyInPandasWithState(
-        _first_row_factory(order),
-        outputStructType=stream.schema,
-        stateStructType=_SEEN,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    key = [key] if isinstance(key, str) else list(key)
+    least = stream.repartition(*key).mapInArrow(_least_rows(key, list(order)), stream.schema)
+    return least.dropDuplicates(key)
