op3_near_duplicates: compare sketches in code that the JVM compiles

Symptom: Under a word pattern that thousands of near copies share, the last comparison of pairs took minutes in a few tasks.
Evidence: Spark's generated method for that join had 8,254 bytes, and the JVM never compiles methods of more than 8,000, so it was interpreted. In a local profile of 51,282 documents with one large group of near copies, its longest task took 20.6 s, the median task 0.04 s, and all tasks 207 s.
Fix: Sketches hold one bit of 64 coordinates in each number, so counting the coordinates that agree takes a fifth of the operations. The counts are the same.
Effect: at 0.6 GB of input CPU 688 -> 649 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 12955 -> 2746 s, shuffle 19.78 -> 19.78 GB, spill 0.00 -> 0.00 GB, read 20.85 -> 20.85 GB, longest task 1196 -> 29 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -15,6 +15,7 @@
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,9 @@ HUB_TURNS = 2
 SKETCHED = 256
 # At a similarity of 0.75 the four bits of 196 agree on average, with a deviation of 7.
 LEAST_SKETCHED = 171
-# Four bits of every sketched coordinate, sixteen to a number.
-PACKS = [f"pack_{i}" for i in range(SKETCHED // 16)]
+SKETCHED_BITS = 4
+# Each number holds one bit of 64 coordinates: first the lowest bits of all coordinates, then the next.
+PACKS = [f"pack_{i}" for i in range(SKETCHED_BITS * SKETCHED // 64)]
 FACTORS, SHIFTS = np.random.default_rng(3).integers(1, 1 << 31, (2, SKETCHED), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -58,8 +60,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(len(distinct))
                 digests.append(hashlib.blake2b(distinct.tobytes(), digest_size=16).digest() if b > a else None)
         signature = np.concatenate(signatures)
-        halves = (signature & 15).astype(np.uint8)
-        packs = (halves[:, ::2] | halves[:, 1::2] << 4).view(np.int64)
+        low = signature.astype(np.uint8)
+        packs = np.hstack([np.packbits(low & (1 << bit), axis=1).view(np.int64) for bit in range(SKETCHED_BITS)])
         values = pa.array(signature[:, :COORDINATES].ravel().view(np.int32))
         yield pa.RecordBatch.from_arrays(
             [
@@ -85,13 +87,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _collisions(one: str, two: str) -> Column:
-    """How many sketched coordinates agree in two rows' packs."""
+    """How many sketched coordinates agree in two rows' packs.
+
+    Joins evaluate this for every pair, in a method that Spark generates. It has to stay short,
+    because the JVM doesn't compile methods of more than 8,000 bytes.
+    """
     total = F.lit(SKETCHED)
-    for name in PACKS:
-        bits = F.col(one + name).bitwiseXOR(F.col(two + name))
-        for shift in (2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        total -= F.bit_count(bits.bitwiseAND(0x1111111111111111))
+    for i in range(SKETCHED // 64):
+        differ = [F.col(one + name).bitwiseXOR(F.col(two + name)) for name in PACKS[i :: SKETCHED // 64]]
+        total -= F.bit_count(reduce(Column.bitwiseOR, differ))
     return total
 
 

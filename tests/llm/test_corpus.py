@@ -74,6 +74,25 @@ def test_near_duplicate_groups_equal_brute_force(docs, nothing, texts):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_sketch_comparison_is_right_and_compiled(spark):
+    drawn = np.random.default_rng(8).integers(0, 3, (30, near_duplicates.SKETCHED)).astype(np.uint8) * 5
+    bits = [np.packbits(drawn >> bit & 1, axis=1).view(np.int64) for bit in range(4)]
+    rows = [(0, i, *map(int, packs)) for i, packs in enumerate(np.hstack(bits))]
+    sketches = spark.createDataFrame(rows, ["token", "node", *near_duplicates.PACKS])
+    same = near_duplicates._collisions("one.", "two.")
+    pairs = sketches.alias("one").join(sketches.hint("merge").alias("two"), "token")
+    found = {(a, b): n for a, b, n in pairs.select("one.node", "two.node", same).collect()}
+    assert found == {(a, b): (drawn[a] == drawn[b]).sum() for a in range(30) for b in range(30)}
+    # The JVM leaves methods of more than 8,000 bytes uncompiled, and the join adds its own part.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = pairs.where(same > 171).select("one.node")._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    made = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package").codegenStringSeq(plan)
+    assert 0 < max(made.apply(i)._3().maxMethodCodeSize() for i in range(made.size())) < 5000
+
+
 def test_benchmark_matches_equal_brute_force(spark, docs, nothing, texts):
     items = [(1, " ".join(words(95, 5)[20:50])), (2, " ".join(words(40, 99))), (3, None), (4, "Two words!"), (5, "")]
     items += [(6, "W1, " + " ".join(words(93, 3)[:12])), (1, items[0][1])]
